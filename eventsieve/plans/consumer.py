@@ -76,11 +76,19 @@ class IngestOutputs:
         return f"{self.root}/_checkpoint"
 
 
+# Column a stream adds before ``foreachBatch`` to fix one judging instant per
+# micro-batch (``current_timestamp()`` is constant within a streaming batch and
+# kept when the batch is replayed).
+AS_OF_COLUMN = "_as_of"
+
+
 def validated_messages(messages: DataFrame, as_of: Column, keep: tuple[str, ...] = RAW_COLUMNS) -> DataFrame:
     """Every message with ``decodable``, its event fields and ``validation_errors``.
 
     The error list is NULL for undecodable messages and empty for valid ones.
     """
+    if AS_OF_COLUMN in messages.columns and AS_OF_COLUMN not in keep:
+        keep = tuple(keep) + (AS_OF_COLUMN,)
     decoded = wire.decode_messages(messages, keep=keep)
     rules = quality.user_rules(as_of)
     return decoded.withColumn(ERRORS, F.when(F.col(wire.DECODABLE), quality.error_list(rules)))

@@ -29,6 +29,7 @@ def build_session(app_name: str = "eventsieve", master: str | None = None, **con
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     defaults.update(conf)
     for key, value in defaults.items():
