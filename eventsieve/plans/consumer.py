@@ -261,6 +261,27 @@ def revalidate_landed_users(spark: SparkSession, tables_dir: str, as_of: str = D
     return quality.split_valid_invalid(landed, quality.user_rules(as_of))[1]
 
 
+# The five rules in DuckDB. RE2 has no Java-style $, so the one optional final
+# line terminator is spelled out, and \s is widened by the vertical tab.
+REVALIDATE_LANDED_USERS_SQL = r"""
+SELECT id, first_name, last_name, gender, email, username, country, post_code, phone, picture_url,
+       registered_date, created_at, errs AS validation_errors
+FROM (
+  SELECT *, list_filter([
+      CASE WHEN id IS NULL OR id = '' THEN 'missing_id' END,
+      CASE WHEN email IS NULL
+             OR NOT regexp_full_match(email, '[^@\s\x0B]+@[^@\s\x0B]+\.[^@\s\x0B]+(\r\n|\n|\r|\x{85}|\x{2028}|\x{2029})?')
+           THEN 'invalid_email' END,
+      CASE WHEN username IS NULL OR username = '' THEN 'missing_username' END,
+      CASE WHEN country IS NULL OR country = '' THEN 'missing_country' END,
+      CASE WHEN registered_date > TIMESTAMPTZ '2026-09-29 00:00:00+00' THEN 'registered_date_in_future' END
+    ], lambda x: x IS NOT NULL) AS errs
+  FROM created_users
+)
+WHERE len(errs) > 0
+"""
+
+
 def flow_counts(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     decoded = _decoded(spark, tables_dir, keep=())
     return metrics.flow_counts(decoded, quality.user_rules(as_of))

@@ -8,36 +8,22 @@ with the Spark jobs.
 import collections
 import datetime as dt
 import json
-import re
 
 import duckdb
 import pytest
 
 import plain_avro
+import plain_rules
 from conftest import table_dirs
 from eventsieve.plans import consumer, topic
 
 UTC = dt.timezone.utc
 AS_OF = dt.datetime(2026, 9, 29, tzinfo=UTC)
 LABELS = ["missing_id", "invalid_email", "missing_username", "missing_country", "registered_date_in_future"]
-# Java's \s is ASCII; its $ also matches before one final line terminator.
-_NOT_SPACE = r"[^@ \t\n\x0b\f\r]+"
-EMAIL = re.compile(_NOT_SPACE + "@" + _NOT_SPACE + r"\." + _NOT_SPACE + "(?:\r\n|[\n\r\x85\u2028\u2029])?")
 
 
 def errors(rec):
-    out = []
-    if not rec[0]:
-        out.append("missing_id")
-    if rec[4] is None or not EMAIL.fullmatch(rec[4]):
-        out.append("invalid_email")
-    if not rec[5]:
-        out.append("missing_username")
-    if not rec[6]:
-        out.append("missing_country")
-    if rec[10] is not None and rec[10] > AS_OF:
-        out.append("registered_date_in_future")
-    return out
+    return plain_rules.errors(rec, AS_OF)
 
 
 def utc(ts):
