@@ -17,7 +17,7 @@ from __future__ import annotations
 import sys
 
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,23 +105,34 @@ def frame_layout(value: Column | str) -> Column:
     return _parse_frames_udf(_col(value))
 
 
-def decoded_fields(value: Column | str, layout: Column | str) -> tuple[Column, dict[str, Column]]:
-    """(decodable flag, field columns) from a value and its ``frame_layout``.
+def decode_columns(df: DataFrame, value: str, layout: str, keep: list[str], flag: str) -> DataFrame:
+    """Project ``keep``, the decodable ``flag`` and the event fields from a located frame.
 
-    A value is decodable when the frame holds a full record and every string is
-    valid UTF-8. Fields are NULL for undecodable values.
+    Three projections, so each field is sliced once and the flag is computed
+    once: slices, then the flag, then the typed fields. A value is decodable
+    when its frame holds a full record and every string is valid UTF-8; fields
+    are NULL otherwise.
     """
-    value, layout = _col(value), _col(layout)
-    slices = [
-        F.substring(value, layout[f"start{i}"], layout[f"length{i}"]) for i in range(len(STRING_FIELDS))
-    ]
-    decodable = layout["ok"]
-    for piece in slices:
-        decodable = decodable & F.is_valid_utf8(piece)
-    decodable = F.coalesce(decodable, F.lit(False))
-    fields: dict[str, Column] = {}
-    for name, piece in zip(STRING_FIELDS, slices):
-        fields[name] = F.when(decodable, piece.cast("string"))
-    for i, name in enumerate(TIMESTAMP_FIELDS):
-        fields[name] = F.when(decodable, F.timestamp_millis(layout[f"long{i}"]))
-    return decodable, fields
+    lay = F.col(layout)
+    slices = df.select(
+        *keep,
+        lay["ok"].alias("_ok"),
+        *(F.substring(F.col(value), lay[f"start{i}"], lay[f"length{i}"]).alias(f"_s{i}") for i in range(len(STRING_FIELDS))),
+        *(lay[f"long{i}"].alias(f"_l{i}") for i in range(len(TIMESTAMP_FIELDS))),
+    )
+    ok = F.col("_ok")
+    for i in range(len(STRING_FIELDS)):
+        ok = ok & F.is_valid_utf8(F.col(f"_s{i}"))
+    flagged = slices.select(
+        *keep,
+        *(F.col(f"_s{i}") for i in range(len(STRING_FIELDS))),
+        *(F.col(f"_l{i}") for i in range(len(TIMESTAMP_FIELDS))),
+        F.coalesce(ok, F.lit(False)).alias(flag),
+    )
+    good = F.col(flag)
+    return flagged.select(
+        *keep,
+        *(F.when(good, F.col(f"_s{i}").cast("string")).alias(n) for i, n in enumerate(STRING_FIELDS)),
+        *(F.when(good, F.timestamp_millis(F.col(f"_l{i}"))).alias(n) for i, n in enumerate(TIMESTAMP_FIELDS)),
+        good.alias(flag),
+    )

@@ -42,22 +42,35 @@ def instant_lit(value: str | dt.datetime | dt.date) -> Column:
     return F.lit(utc_instant(value))
 
 
+def _micros(ts: Column | str) -> Column:
+    return F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+
+
+def _floor_to(micros: Column, unit: int) -> Column:
+    """micros rounded down to a multiple of unit, in exact long arithmetic."""
+    return micros - F.pmod(micros, F.lit(unit))
+
+
 def utc_date(ts: Column | str) -> Column:
-    """The UTC calendar date of an instant."""
-    micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
-    return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
+    """The UTC calendar date of an instant.
+
+    The floored value is an exact multiple of a day, so dividing it gives the
+    exact day number for every representable instant.
+    """
+    days = (_floor_to(_micros(ts), MICROS_PER_DAY) / F.lit(MICROS_PER_DAY)).cast("int")
+    return F.date_from_unix_date(days)
 
 
 def utc_hour_start(ts: Column | str) -> Column:
     """The instant truncated to its whole UTC hour."""
-    micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
-    return F.timestamp_micros(F.floor(micros / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))
+    return F.timestamp_micros(_floor_to(_micros(ts), MICROS_PER_HOUR))
 
 
 def utc_hour_ceiling(ts: Column | str) -> Column:
     """The first whole UTC hour at or after the instant."""
-    micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
-    return F.timestamp_micros(F.ceil(micros / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))
+    micros = _micros(ts)
+    up = F.when(F.pmod(micros, F.lit(MICROS_PER_HOUR)) > 0, F.lit(MICROS_PER_HOUR)).otherwise(F.lit(0))
+    return F.timestamp_micros(_floor_to(micros, MICROS_PER_HOUR) + up)
 
 
 def day_bounds(day: str | dt.date) -> tuple[dt.datetime, dt.datetime]:

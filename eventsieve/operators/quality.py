@@ -78,10 +78,14 @@ def annotate(events: DataFrame, rules: list[Rule]) -> DataFrame:
 
 
 def split_valid_invalid(events: DataFrame, rules: list[Rule]) -> tuple[DataFrame, DataFrame]:
-    """(valid rows without the error column, invalid rows with it)."""
-    annotated = annotate(events, rules)
-    valid = annotated.filter(F.size(ERRORS) == 0).drop(ERRORS)
-    invalid = annotated.filter(F.size(ERRORS) > 0)
+    """(valid rows without the error column, invalid rows with it).
+
+    Both sides filter on the boolean rule flags; only invalid rows build the
+    label array.
+    """
+    failed = any_failure(rules)
+    valid = events.filter(~failed)
+    invalid = events.filter(failed).withColumn(ERRORS, error_list(rules))
     return valid, invalid
 
 

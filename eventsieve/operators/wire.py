@@ -54,12 +54,7 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] | list[str] = ())
     """
     carried = list(keep) + ([] if "value" in keep else ["value"])
     located = messages.select(*carried, avro.frame_layout("value").alias(_LAYOUT))
-    decodable, fields = avro.decoded_fields(F.col("value"), F.col(_LAYOUT))
-    return located.select(
-        *keep,
-        *(fields[name].alias(name) for name in EVENT_FIELDS),
-        decodable.alias(DECODABLE),
-    )
+    return avro.decode_columns(located, "value", _LAYOUT, list(keep), DECODABLE)
 
 
 def decoded_events(messages: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
@@ -75,9 +70,7 @@ def undecodable_messages(
     messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp", "key", "value")
 ) -> DataFrame:
     """The messages that cannot be decoded, tombstones included, with raw columns unchanged."""
-    located = messages.select(*keep, avro.frame_layout("value").alias(_LAYOUT))
-    decodable, _ = avro.decoded_fields(F.col("value"), F.col(_LAYOUT))
-    return located.filter(~decodable).select(*keep)
+    return decode_messages(messages, keep=keep).filter(~F.col(DECODABLE)).select(*keep)
 
 
 def encode_messages(events: DataFrame, schema_id: int) -> DataFrame:
