@@ -7,9 +7,9 @@ varint of epoch milliseconds.
 
 Encoding is pure Spark expressions (whole-stage codegen, no Python). Decoding
 needs a sequential walk over variable-length fields, which column expressions
-cannot express without exponential plan growth, so an Arrow UDF finds the field
-boundaries in vectorised numpy and everything else (slicing, UTF-8 checks,
-timestamp conversion) stays in the JVM.
+cannot express without exponential plan growth, so an Arrow UDF decodes whole
+batches with vectorised numpy (see ``avro_frames``) and returns a struct whose
+fields Spark reads directly.
 """
 
 from __future__ import annotations
@@ -90,49 +90,30 @@ def encode_key(id_col: Column | str) -> Column:
 
 FRAME_TYPE = T.StructType(
     [T.StructField("ok", T.BooleanType())]
-    + [T.StructField(f"start{i}", T.IntegerType()) for i in range(avro_frames.STRING_COUNT)]
-    + [T.StructField(f"length{i}", T.IntegerType()) for i in range(avro_frames.STRING_COUNT)]
-    + [T.StructField(f"long{i}", T.LongType()) for i in range(avro_frames.LONG_COUNT)]
+    + [T.StructField(f"s{i}", T.StringType()) for i in range(avro_frames.STRING_COUNT)]
+    + [T.StructField(f"l{i}", T.LongType()) for i in range(avro_frames.LONG_COUNT)]
 )
 
 # Marked nondeterministic only so that the optimizer never copies the call into
-# a pushed-down filter: the frame of each value is parsed exactly once.
-_parse_frames_udf = F.arrow_udf(avro_frames.parse_frames, FRAME_TYPE).asNondeterministic()
+# a pushed-down filter: each value is decoded exactly once.
+_decode_frames_udf = F.arrow_udf(avro_frames.decode_frames, FRAME_TYPE).asNondeterministic()
 
 
 def frame_layout(value: Column | str) -> Column:
-    """Struct locating the fields of each framed value (see ``avro_frames``)."""
-    return _parse_frames_udf(_col(value))
+    """Struct of the decoded record: ``ok``, the ten strings, the two epoch-millisecond longs."""
+    return _decode_frames_udf(_col(value))
 
 
-def decode_columns(df: DataFrame, value: str, layout: str, keep: list[str], flag: str) -> DataFrame:
-    """Project ``keep``, the decodable ``flag`` and the event fields from a located frame.
+def decode_columns(df: DataFrame, layout: str, keep: list[str], flag: str) -> DataFrame:
+    """Project ``keep``, the decodable ``flag`` and the twelve event fields from a decoded struct.
 
-    Three projections, so each field is sliced once and the flag is computed
-    once: slices, then the flag, then the typed fields. A value is decodable
-    when its frame holds a full record and every string is valid UTF-8; fields
-    are NULL otherwise.
+    Every output is a plain struct field access, so the optimizer may inline
+    them into later filters and projections at no cost.
     """
     lay = F.col(layout)
-    slices = df.select(
+    return df.select(
         *keep,
-        lay["ok"].alias("_ok"),
-        *(F.substring(F.col(value), lay[f"start{i}"], lay[f"length{i}"]).alias(f"_s{i}") for i in range(len(STRING_FIELDS))),
-        *(lay[f"long{i}"].alias(f"_l{i}") for i in range(len(TIMESTAMP_FIELDS))),
-    )
-    ok = F.col("_ok")
-    for i in range(len(STRING_FIELDS)):
-        ok = ok & F.is_valid_utf8(F.col(f"_s{i}"))
-    flagged = slices.select(
-        *keep,
-        *(F.col(f"_s{i}") for i in range(len(STRING_FIELDS))),
-        *(F.col(f"_l{i}") for i in range(len(TIMESTAMP_FIELDS))),
-        F.coalesce(ok, F.lit(False)).alias(flag),
-    )
-    good = F.col(flag)
-    return flagged.select(
-        *keep,
-        *(F.when(good, F.col(f"_s{i}").cast("string")).alias(n) for i, n in enumerate(STRING_FIELDS)),
-        *(F.when(good, F.timestamp_millis(F.col(f"_l{i}"))).alias(n) for i, n in enumerate(TIMESTAMP_FIELDS)),
-        good.alias(flag),
+        *(lay[f"s{i}"].alias(name) for i, name in enumerate(STRING_FIELDS)),
+        *(F.timestamp_millis(lay[f"l{i}"]).alias(name) for i, name in enumerate(TIMESTAMP_FIELDS)),
+        F.coalesce(lay["ok"], F.lit(False)).alias(flag),
     )

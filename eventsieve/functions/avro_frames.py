@@ -1,14 +1,15 @@
-"""Vectorised parsing of framed binary Avro user records, one Arrow batch at a time.
+"""Vectorised decoding of framed binary Avro user records, one Arrow batch at a time.
 
 The record is flat: ten strings, then two longs. A string is a zigzag varint byte
 length followed by that many bytes; a long is a zigzag varint. A value starts
 with a 5-byte header (magic byte, schema id) that is skipped unchecked. Bytes
 after the record are ignored.
 
-The parser works on whole batches with numpy: one pass per field, each pass
-reading at most ten varint bytes for every row at once. It returns, per row,
-where each string lies inside the value and the two decoded longs; slicing the
-bytes and checking UTF-8 happens back in Spark.
+The decoder works on whole batches with numpy: one pass per field, each pass
+reading at most ten varint bytes for every row at once, then one gather per
+string field that copies all its bytes into a new Arrow string array. Rows that
+are NULL, truncated, malformed or not valid UTF-8 come back with ``ok`` false
+and NULL fields.
 """
 
 from __future__ import annotations
@@ -25,13 +26,6 @@ MAX_VARINT_BYTES = 10
 MIN_MILLIS = -62_135_596_800_000
 MAX_MILLIS = 253_402_300_799_999
 
-FRAME_FIELDS: tuple[str, ...] = (
-    ("ok",)
-    + tuple(f"start{i}" for i in range(STRING_COUNT))
-    + tuple(f"length{i}" for i in range(STRING_COUNT))
-    + tuple(f"long{i}" for i in range(LONG_COUNT))
-)
-
 
 def _read_varints(data, pos, end, ok):
     """Read one zigzag varint at ``pos`` for every row where ``ok``.
@@ -59,8 +53,36 @@ def _read_varints(data, pos, end, ok):
     return value, used, done
 
 
-def parse_frames(values: pa.Array) -> pa.Array:
-    """Locate the record fields inside each framed value of a binary Arrow array."""
+def _gather(data, starts, lengths):
+    """Concatenate data[starts[i] : starts[i] + lengths[i]] for all rows: (offsets, bytes)."""
+    offsets = np.zeros(starts.shape[0] + 1, dtype=np.int64)
+    np.cumsum(lengths, out=offsets[1:])
+    total = int(offsets[-1])
+    if total == 0:
+        return offsets, np.zeros(0, dtype=np.uint8)
+    idx = np.repeat(starts - offsets[:-1], lengths) + np.arange(total, dtype=np.int64)
+    return offsets, data[idx]
+
+
+def _utf8_rows(offsets, payload, ok):
+    """Which rows hold valid UTF-8: one Arrow check for the batch, per row only if that fails."""
+    arr = pa.Array.from_buffers(pa.large_string(), len(ok), [None, pa.py_buffer(offsets), pa.py_buffer(payload)])
+    try:
+        arr.validate(full=True)
+        return ok
+    except pa.ArrowInvalid:
+        good = ok.copy()
+        blob = payload.tobytes()
+        for i in np.flatnonzero(ok):
+            try:
+                blob[offsets[i] : offsets[i + 1]].decode("utf-8")
+            except UnicodeDecodeError:
+                good[i] = False
+        return good
+
+
+def decode_frames(values: pa.Array) -> pa.Array:
+    """Decode each framed value of a binary Arrow array into a struct of the record's fields."""
     if isinstance(values, pa.ChunkedArray):
         values = values.combine_chunks()
     values = values.cast(pa.large_binary())
@@ -75,8 +97,8 @@ def parse_frames(values: pa.Array) -> pa.Array:
     ok = values.is_valid().to_numpy(zero_copy_only=False) & (end - begin >= HEADER_BYTES)
     pos = begin + HEADER_BYTES
 
-    starts = np.zeros((STRING_COUNT, n), dtype=np.int32)
-    lengths = np.zeros((STRING_COUNT, n), dtype=np.int32)
+    starts = np.zeros((STRING_COUNT, n), dtype=np.int64)
+    lengths = np.zeros((STRING_COUNT, n), dtype=np.int64)
     longs = np.zeros((LONG_COUNT, n), dtype=np.int64)
     for field in range(STRING_COUNT + LONG_COUNT):
         value, used, read = _read_varints(data, pos, end, ok)
@@ -84,7 +106,7 @@ def parse_frames(values: pa.Array) -> pa.Array:
         after = pos + used
         if field < STRING_COUNT:
             ok &= (value >= 0) & (value <= end - after)
-            starts[field] = np.where(ok, after - begin + 1, 0)
+            starts[field] = np.where(ok, after, 0)
             lengths[field] = np.where(ok, value, 0)
             pos = np.where(ok, after + value, pos)
         else:
@@ -92,10 +114,20 @@ def parse_frames(values: pa.Array) -> pa.Array:
             longs[field - STRING_COUNT] = np.where(ok, value, 0)
             pos = np.where(ok, after, pos)
 
-    columns = (
-        [pa.array(ok, type=pa.bool_())]
-        + [pa.array(starts[i], type=pa.int32()) for i in range(STRING_COUNT)]
-        + [pa.array(lengths[i], type=pa.int32()) for i in range(STRING_COUNT)]
-        + [pa.array(longs[i], type=pa.int64()) for i in range(LONG_COUNT)]
-    )
-    return pa.StructArray.from_arrays(columns, names=list(FRAME_FIELDS))
+    pieces = []
+    for field in range(STRING_COUNT):
+        offs, payload = _gather(data, starts[field], np.where(ok, lengths[field], 0))
+        ok = _utf8_rows(offs, payload, ok)
+        pieces.append((offs, payload))
+
+    # A row that fails a later check keeps its bytes in the gathered buffers, but
+    # the validity bitmap marks it NULL in every field.
+    validity = pa.array(ok, type=pa.bool_()).buffers()[1]
+    columns = [pa.array(ok, type=pa.bool_())]
+    for offs, payload in pieces:
+        arr = pa.Array.from_buffers(pa.large_string(), n, [validity, pa.py_buffer(offs), pa.py_buffer(payload)])
+        columns.append(arr.cast(pa.string()))
+    for i in range(LONG_COUNT):
+        columns.append(pa.Array.from_buffers(pa.int64(), n, [validity, pa.py_buffer(np.where(ok, longs[i], 0))]))
+    names = ["ok"] + [f"s{i}" for i in range(STRING_COUNT)] + [f"l{i}" for i in range(LONG_COUNT)]
+    return pa.StructArray.from_arrays(columns, names=names)

@@ -54,7 +54,7 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] | list[str] = ())
     """
     carried = list(keep) + ([] if "value" in keep else ["value"])
     located = messages.select(*carried, avro.frame_layout("value").alias(_LAYOUT))
-    return avro.decode_columns(located, "value", _LAYOUT, list(keep), DECODABLE)
+    return avro.decode_columns(located, _LAYOUT, list(keep), DECODABLE)
 
 
 def decoded_events(messages: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
