@@ -41,16 +41,31 @@ def zigzag(n: Column) -> Column:
 
 
 def varint_bytes(unsigned: Column) -> Column:
-    """Base-128 varint of a long read as unsigned 64 bits, as binary (1 to 10 bytes)."""
-    parts = []
-    for k in range(10):
-        rest = F.shiftrightunsigned(unsigned, 7 * k)
-        group = rest.bitwiseAND(F.lit(0x7F))
-        more = F.shiftrightunsigned(unsigned, 7 * (k + 1)) != F.lit(0)
+    """Base-128 varint of a long read as unsigned 64 bits, as binary (1 to 10 bytes).
+
+    The first eight bytes (seven value bits each, high bit set when more
+    follow) are packed big-endian into one long and cut to length from its hex
+    text; values of 2^56 and above add the remaining one or two bytes. All
+    arithmetic is on longs, so the expression stays small and codegen-friendly.
+    """
+    u = unsigned
+    packed = F.lit(0).cast("long")
+    length = F.lit(1)
+    for k in range(8):
+        group = F.shiftrightunsigned(u, 7 * k).bitwiseAND(F.lit(0x7F))
+        more = F.shiftrightunsigned(u, 7 * (k + 1)) != F.lit(0)
         byte = F.when(more, group.bitwiseOR(F.lit(0x80))).otherwise(group)
-        text = F.lpad(F.hex(byte), 2, "0")
-        parts.append(text if k == 0 else F.when(rest != F.lit(0), text).otherwise(F.lit("")))
-    return F.unhex(F.concat(*parts))
+        packed = packed.bitwiseOR(F.shiftleft(byte.cast("long"), 8 * (7 - k)))
+        if k:
+            length = length + (F.shiftrightunsigned(u, 7 * k) != F.lit(0)).cast("int")
+    low = F.unhex(F.substring(F.lpad(F.hex(packed), 16, "0"), F.lit(1), length * 2))
+    top = F.shiftrightunsigned(u, 56)
+    high = (
+        F.when(top == F.lit(0), F.lit(""))
+        .when(top < F.lit(0x80), F.lpad(F.hex(top), 2, "0"))
+        .otherwise(F.concat(F.lpad(F.hex(top.bitwiseAND(F.lit(0x7F)).bitwiseOR(F.lit(0x80))), 2, "0"), F.lit("01")))
+    )
+    return F.concat(low, F.unhex(high))
 
 
 def frame_header(schema_id: int | Column) -> Column:

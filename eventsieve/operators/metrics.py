@@ -8,6 +8,7 @@ one country or one day holding most rows, cost no more than even ones.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from eventsieve.functions.timefmt import (
 from eventsieve.operators.quality import Rule, any_failure
 from eventsieve.operators.wire import DECODABLE
 
+log = logging.getLogger(__name__)
+
 ONE_HOUR = dt.timedelta(hours=1)
 
 
@@ -90,6 +93,7 @@ class StaleDataError(RuntimeError):
 def assert_fresh(check: DataFrame) -> dict:
     """Fetch the one-row freshness result and raise when it is unhealthy."""
     row = check.first()
+    log.info("freshness check: %s", None if row is None else row.asDict())
     if row is None or not row["healthy"]:
         raise StaleDataError(
             f"no users created in the hour before {row['as_of'] if row else 'as_of'}: "

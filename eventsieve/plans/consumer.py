@@ -125,8 +125,10 @@ def process_batch(
             log.warning("batch %s: %s invalid rows dead-lettered", batch_id, counts["invalid"])
             envelopes = quality.dead_letter_envelopes(batch.filter(ok & ~clean), batch_id)
             sinks.write_batch(envelopes, outputs.dead_letters, batch_id)
-        spark = messages.sparkSession
-        sinks.write_batch(spark.createDataFrame([counts], FLOW_SCHEMA).coalesce(1), outputs.flow, batch_id)
+        counts_row = messages.sparkSession.range(1).select(
+            *(F.lit(counts[k]).cast("long").alias(k) for k in FLOW_SCHEMA.fieldNames())
+        )
+        sinks.write_batch(counts_row, outputs.flow, batch_id)
         return counts
     finally:
         batch.unpersist()
