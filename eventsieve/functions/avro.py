@@ -107,6 +107,7 @@ FRAME_TYPE = T.StructType(
     [T.StructField("ok", T.BooleanType())]
     + [T.StructField(f"s{i}", T.StringType()) for i in range(avro_frames.STRING_COUNT)]
     + [T.StructField(f"l{i}", T.LongType()) for i in range(avro_frames.LONG_COUNT)]
+    + [T.StructField("reason", T.IntegerType())]
 )
 
 # Marked nondeterministic only so that the optimizer never copies the call into
@@ -119,6 +120,15 @@ def frame_layout(value: Column | str) -> Column:
     return _decode_frames_udf(_col(value))
 
 
+def failure_reason(layout: Column | str) -> Column:
+    """Why a value did not decode, as text ("decoded" when it did)."""
+    code = _col(layout)["reason"]
+    out = F.lit(None).cast("string")
+    for number, text in sorted(avro_frames.REASONS.items(), reverse=True):
+        out = F.when(code == F.lit(number), F.lit(text)).otherwise(out)
+    return out
+
+
 def decode_columns(df: DataFrame, layout: str, keep: list[str], flag: str) -> DataFrame:
     """Project ``keep``, the decodable ``flag`` and the twelve event fields from a decoded struct.
 

@@ -8,8 +8,8 @@ after the record are ignored.
 The decoder works on whole batches with numpy: one pass per field, each pass
 reading at most ten varint bytes for every row at once, then one gather per
 string field that copies all its bytes into a new Arrow string array. Rows that
-are NULL, truncated, malformed or not valid UTF-8 come back with ``ok`` false
-and NULL fields.
+are NULL, truncated, malformed or not valid UTF-8 come back with ``ok`` false,
+NULL fields and a ``reason`` code (see ``REASONS``).
 """
 
 from __future__ import annotations
@@ -22,6 +22,18 @@ STRING_COUNT = 10
 LONG_COUNT = 2
 MAX_VARINT_BYTES = 10
 
+# Why a value could not be decoded, as reported in the ``reason`` field (0: decoded).
+REASONS: dict[int, str] = {
+    0: "decoded",
+    1: "null value",
+    2: "shorter than header",
+    3: "truncated",
+    4: "negative length",
+    5: "overlong varint",
+    6: "invalid utf-8",
+    7: "instant out of range",
+}
+
 # Range of instants a Spark timestamp can hold (0001-01-01 to 9999-12-31), in epoch milliseconds.
 MIN_MILLIS = -62_135_596_800_000
 MAX_MILLIS = 253_402_300_799_999
@@ -30,16 +42,18 @@ MAX_MILLIS = 253_402_300_799_999
 def _read_varints(data, pos, end, ok):
     """Read one zigzag varint at ``pos`` for every row where ``ok``.
 
-    Returns (value as int64, bytes used, success). A varint that runs past
-    ``end`` or has no final byte within ten bytes fails.
+    Returns (value as int64, bytes used, success, ran past the end). A varint
+    that runs past ``end`` or has no final byte within ten bytes fails.
     """
     n = pos.shape[0]
     raw = np.zeros(n, dtype=np.uint64)
     used = np.zeros(n, dtype=np.int64)
     done = np.zeros(n, dtype=bool)
+    short = np.zeros(n, dtype=bool)
     active = ok.copy()
     for k in range(MAX_VARINT_BYTES):
         idx = pos + k
+        short |= active & (idx >= end)
         active &= idx < end
         if not active.any():
             break
@@ -50,7 +64,7 @@ def _read_varints(data, pos, end, ok):
         done |= last
         active &= ~last
     value = (raw >> np.uint64(1)).astype(np.int64) ^ -((raw & np.uint64(1)).astype(np.int64))
-    return value, used, done
+    return value, used, done, short
 
 
 def _gather(data, starts, lengths):
@@ -94,30 +108,39 @@ def decode_frames(values: pa.Array) -> pa.Array:
         data = np.zeros(1, np.uint8)
     begin = offsets[:-1]
     end = offsets[1:]
-    ok = values.is_valid().to_numpy(zero_copy_only=False) & (end - begin >= HEADER_BYTES)
+    present = values.is_valid().to_numpy(zero_copy_only=False)
+    ok = present & (end - begin >= HEADER_BYTES)
+    reason = np.where(present, np.where(ok, 0, 2), 1).astype(np.int32)
     pos = begin + HEADER_BYTES
 
+    def fail(keep, code):
+        nonlocal ok, reason
+        reason = np.where(ok & ~keep, np.int32(code), reason)
+        ok = ok & keep
+
     starts = np.zeros((STRING_COUNT, n), dtype=np.int64)
     lengths = np.zeros((STRING_COUNT, n), dtype=np.int64)
     longs = np.zeros((LONG_COUNT, n), dtype=np.int64)
     for field in range(STRING_COUNT + LONG_COUNT):
-        value, used, read = _read_varints(data, pos, end, ok)
-        ok &= read
+        value, used, read, short = _read_varints(data, pos, end, ok)
+        fail(~short, 3)
+        fail(read, 5)
         after = pos + used
         if field < STRING_COUNT:
-            ok &= (value >= 0) & (value <= end - after)
+            fail(value >= 0, 4)
+            fail(value <= end - after, 3)
             starts[field] = np.where(ok, after, 0)
             lengths[field] = np.where(ok, value, 0)
             pos = np.where(ok, after + value, pos)
         else:
-            ok &= (value >= MIN_MILLIS) & (value <= MAX_MILLIS)
+            fail((value >= MIN_MILLIS) & (value <= MAX_MILLIS), 7)
             longs[field - STRING_COUNT] = np.where(ok, value, 0)
             pos = np.where(ok, after, pos)
 
     pieces = []
     for field in range(STRING_COUNT):
         offs, payload = _gather(data, starts[field], np.where(ok, lengths[field], 0))
-        ok = _utf8_rows(offs, payload, ok)
+        fail(_utf8_rows(offs, payload, ok), 6)
         pieces.append((offs, payload))
 
     # A row that fails a later check keeps its bytes in the gathered buffers, but
@@ -129,5 +152,6 @@ def decode_frames(values: pa.Array) -> pa.Array:
         columns.append(arr.cast(pa.string()))
     for i in range(LONG_COUNT):
         columns.append(pa.Array.from_buffers(pa.int64(), n, [validity, pa.py_buffer(np.where(ok, longs[i], 0))]))
-    names = ["ok"] + [f"s{i}" for i in range(STRING_COUNT)] + [f"l{i}" for i in range(LONG_COUNT)]
+    columns.append(pa.array(reason, type=pa.int32()))
+    names = ["ok"] + [f"s{i}" for i in range(STRING_COUNT)] + [f"l{i}" for i in range(LONG_COUNT)] + ["reason"]
     return pa.StructArray.from_arrays(columns, names=names)

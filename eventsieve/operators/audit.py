@@ -156,6 +156,27 @@ def top_keys(messages: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+def partition_skew(messages: DataFrame) -> DataFrame:
+    """Per topic partition: messages, distinct non-NULL keys, and the busiest key with its share.
+
+    Counts per (partition, key) first, with a map-side partial step, so a hot
+    key is combined before the shuffle; the per-partition step then reads one
+    row per key. Ties for the busiest key go to the smaller key.
+    """
+    per_key = messages.groupBy("partition", "key").agg(F.count(F.lit(1)).alias("_n"))
+    keyed = F.col("key").isNotNull()
+    return (
+        per_key.groupBy("partition")
+        .agg(
+            F.sum("_n").alias("messages"),
+            F.count_if(keyed).alias("keys"),
+            F.min_by("key", F.when(keyed, F.struct((-F.col("_n")).alias("n"), F.col("key").alias("k")))).alias("top_key"),
+            F.max(F.when(keyed, F.col("_n"))).alias("top_key_messages"),
+        )
+        .withColumn("top_key_share", F.col("top_key_messages") / F.col("messages"))
+    )
+
+
 def retry_duplicates(messages: DataFrame) -> DataFrame:
     """Messages sent more than once with identical key and value (NULL keys alike)."""
     return (

@@ -73,6 +73,16 @@ def undecodable_messages(
     return decode_messages(messages, keep=keep).filter(~F.col(DECODABLE)).select(*keep)
 
 
+def undecodable_reasons(messages: DataFrame) -> DataFrame:
+    """Undecodable messages per failure reason (NULL value, short, truncated, bad length, ...)."""
+    located = messages.select(avro.frame_layout("value").alias(_LAYOUT))
+    return (
+        located.filter(~F.coalesce(F.col(_LAYOUT)["ok"], F.lit(False)))
+        .groupBy(avro.failure_reason(_LAYOUT).alias("reason"))
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )
+
+
 def encode_messages(events: DataFrame, schema_id: int) -> DataFrame:
     """Framed, keyed messages for events with no NULL field; rows with a NULL are left out."""
     complete = events

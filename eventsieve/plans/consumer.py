@@ -51,9 +51,14 @@ QUARANTINE_SCHEMA = T.StructType([f for f in TOPIC_SCHEMA.fields if f.name in RA
 
 @dataclass(frozen=True)
 class IngestOutputs:
-    """Folders a consumer run writes, each holding one sub-folder per batch."""
+    """Folders a consumer run writes, each holding one sub-folder per batch.
+
+    With ``dead_letter_kafka`` set (bootstrap servers and ``topic``), dead
+    letters are published to that topic instead of the dead-letter folder.
+    """
 
     root: str
+    dead_letter_kafka: dict[str, str] | None = None
 
     @property
     def landed(self) -> str:
@@ -124,7 +129,10 @@ def process_batch(
         if counts["invalid"]:
             log.warning("batch %s: %s invalid rows dead-lettered", batch_id, counts["invalid"])
             envelopes = quality.dead_letter_envelopes(batch.filter(ok & ~clean), batch_id)
-            sinks.write_batch(envelopes, outputs.dead_letters, batch_id)
+            if outputs.dead_letter_kafka:
+                sinks.write_kafka(envelopes, outputs.dead_letter_kafka)
+            else:
+                sinks.write_batch(envelopes, outputs.dead_letters, batch_id)
         counts_row = messages.sparkSession.range(1).select(
             *(F.lit(counts[k]).cast("long").alias(k) for k in FLOW_SCHEMA.fieldNames())
         )

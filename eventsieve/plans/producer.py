@@ -39,10 +39,15 @@ def framed_messages(stamped: DataFrame, schema_id: int) -> DataFrame:
 def publish(
     responses: DataFrame,
     schema_id: int,
-    topic_dir: str,
+    topic_dir: str | None,
     batch_id: int = 0,
+    kafka_options: dict[str, str] | None = None,
 ) -> dict[str, int]:
-    """Publish one batch of responses to ``topic_dir``; returns read/published/rejected counts."""
+    """Publish one batch of responses; returns read/published/rejected counts.
+
+    Messages go to the Kafka sink when ``kafka_options`` are given (they must
+    name the bootstrap servers and the ``topic``), else to ``topic_dir``.
+    """
     parsed = normalize.parse_responses(responses)
     ok = F.col("has_record") & normalize.complete()
     seen = Observation(f"publish_{batch_id}")
@@ -53,7 +58,11 @@ def publish(
         F.count_if(~ok).alias("rejected"),
     )
     stamped = normalize.stamp(observed.filter(ok).select("fetched_at", *RECORD_FIELDS))
-    sinks.write_batch(framed_messages(stamped, schema_id), topic_dir, batch_id)
+    messages = framed_messages(stamped, schema_id)
+    if kafka_options:
+        sinks.write_kafka(messages, kafka_options)
+    else:
+        sinks.write_batch(messages, topic_dir, batch_id)
     counts = {k: int(v) for k, v in seen.get.items()}
     log.info("batch %s: published %s, rejected %s", batch_id, counts["published"], counts["rejected"])
     return counts

@@ -19,7 +19,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventsieve.functions.timefmt import as_date
+from eventsieve.functions.timefmt import as_date, utc_date
 from eventsieve.operators import metrics
 from eventsieve.session import fresh_dir
 from eventsieve.sources import sinks, tables
@@ -173,6 +173,22 @@ WHERE stored_count IS DISTINCT FROM actual_count
 """
 
 
+def missing_summary_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """UTC days with landed users but no summary row at all, i.e. daily runs that never happened."""
+    landed = tables.read_landed(spark, tables_dir).filter(F.col("created_at").isNotNull())
+    landed_days = landed.groupBy(utc_date("created_at").alias("day")).agg(F.count(F.lit(1)).alias("landed"))
+    summary_days = tables.read_summary(spark, tables_dir).select(F.col("run_date").alias("day")).distinct()
+    return landed_days.join(summary_days, "day", "left_anti")
+
+
+MISSING_SUMMARY_DAYS_SQL = """
+SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS landed
+FROM created_users WHERE created_at IS NOT NULL
+GROUP BY 1
+HAVING CAST(created_at AT TIME ZONE 'UTC' AS DATE) NOT IN (SELECT run_date FROM daily_country_counts)
+"""
+
+
 def repair_drifted_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = _seeded_summary(spark, tables_dir)
     repair(spark, tables.read_landed(spark, tables_dir), root)

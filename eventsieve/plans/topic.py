@@ -68,6 +68,28 @@ FROM topic_messages
 """
 
 
+def undecodable_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many messages fail to decode, by reason, to tell producer bugs from broken segments."""
+    return wire.undecodable_reasons(tables.read_topic(spark, tables_dir))
+
+
+def partition_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per partition, total messages and the busiest key's share, to spot keys that overload one partition."""
+    return audit.partition_skew(tables.read_topic(spark, tables_dir).select("partition", "key"))
+
+
+PARTITION_SKEW_SQL = """
+WITH k AS (SELECT partition, key, count(*) AS n FROM topic_messages GROUP BY partition, key),
+ranked AS (
+  SELECT partition, key, n, row_number() OVER (PARTITION BY partition ORDER BY n DESC, key) AS r
+  FROM k WHERE key IS NOT NULL
+),
+totals AS (SELECT partition, sum(n) AS messages, count(key) AS keys FROM k GROUP BY partition)
+SELECT t.partition, t.messages, t.keys, r.key AS top_key, r.n AS top_key_messages, r.n / t.messages AS top_key_share
+FROM totals t LEFT JOIN ranked r ON r.partition = t.partition AND r.r = 1
+"""
+
+
 def key_id_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = wire.decode_messages(tables.read_topic(spark, tables_dir), keep=("partition", "offset", "key"))
     return audit.key_id_mismatches(decoded)

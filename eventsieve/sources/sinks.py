@@ -41,6 +41,11 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
     return target
 
 
+def write_kafka(messages: DataFrame, kafka_options: dict[str, str]) -> None:
+    """Publish ``key`` and ``value`` columns with Spark's Kafka sink, from the executors."""
+    messages.select("key", "value").write.format("kafka").options(**kafka_options).save()
+
+
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """All batches under ``root`` with a ``batch_id`` column; empty when nothing was written."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
@@ -101,18 +106,25 @@ def replace_days(spark: SparkSession, rows: DataFrame, root: str, days: list[dt.
     wanted = sorted(set(days))
     if not wanted:
         return
-    scoped = rows.filter(F.col("run_date").isin(wanted)).select(
-        "run_date", "country", F.col("user_count").cast("long").alias("user_count")
+    # The rows are per-day aggregates (days x countries), so keeping them for
+    # the two uses below is cheap and saves a second pass over their source.
+    scoped = (
+        rows.filter(F.col("run_date").isin(wanted))
+        .select("run_date", "country", F.col("user_count").cast("long").alias("user_count"))
+        .persist()
     )
-    present = {r["run_date"] for r in scoped.select("run_date").distinct().collect()}
-    if present:
-        (
-            scoped.repartition("run_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_date")
-            .parquet(root)
-        )
+    try:
+        present = {r["run_date"] for r in scoped.select("run_date").distinct().collect()}
+        if present:
+            (
+                scoped.repartition("run_date")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("run_date")
+                .parquet(root)
+            )
+    finally:
+        scoped.unpersist()
     empty = spark.createDataFrame([], _SUMMARY_DATA)
     for day in wanted:
         if day not in present:

@@ -71,3 +71,44 @@ def encode(record: tuple, schema_id: int = 1) -> bytes:
         micros = (t - EPOCH) // dt.timedelta(microseconds=1)
         out += _zigzag_varint(micros // 1000)
     return bytes(out)
+
+
+def failure(value: bytes | None) -> str:
+    """Why a value cannot be decoded, in the words of the library's reason codes."""
+    if value is None:
+        return "null value"
+    if len(value) < 5:
+        return "shorter than header"
+    buf = bytes(value)[5:]
+    pos = 0
+    fields = []
+    for i in range(12):
+        shift = raw = 0
+        for k in range(10):
+            if pos >= len(buf):
+                return "truncated"
+            b = buf[pos]
+            pos += 1
+            raw |= (b & 0x7F) << shift
+            shift += 7
+            if b < 0x80:
+                break
+        else:
+            return "overlong varint"
+        raw &= (1 << 64) - 1
+        n = (raw >> 1) ^ -(raw & 1)
+        if i < 10:
+            if n < 0:
+                return "negative length"
+            if pos + n > len(buf):
+                return "truncated"
+            fields.append(buf[pos : pos + n])
+            pos += n
+        elif not -62_135_596_800_000 <= n <= 253_402_300_799_999:
+            return "instant out of range"
+    for f in fields:
+        try:
+            f.decode("utf-8")
+        except UnicodeDecodeError:
+            return "invalid utf-8"
+    return "decoded"

@@ -96,6 +96,11 @@ def test_damaged_values_are_undecodable(spark):
         good[:8] + b"\x02\xff" + good[13:],
     ]
     assert decode_all(spark, damaged) == [None] * len(damaged)
+    reasons = wire.undecodable_reasons(values_df(spark, damaged)).collect()
+    assert {r["reason"]: r["messages"] for r in reasons} == {
+        "null value": 1, "shorter than header": 1, "truncated": 4, "negative length": 1,
+        "overlong varint": 1, "invalid utf-8": 1,
+    }
 
 
 def test_header_is_not_checked_and_trailing_bytes_are_ignored(spark):

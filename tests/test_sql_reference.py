@@ -11,6 +11,7 @@ CASES = [
     (topic.header_census, topic.HEADER_CENSUS_SQL),
     (topic.top_message_keys, topic.TOP_MESSAGE_KEYS_SQL),
     (topic.producer_retry_duplicates, topic.PRODUCER_RETRY_DUPLICATES_SQL),
+    (topic.partition_skew, topic.PARTITION_SKEW_SQL),
     (producer.latest_user_schema, producer.LATEST_USER_SCHEMA_SQL),
     (landed.freshness_check_run, landed.FRESHNESS_CHECK_SQL),
     (landed.users_in_last_hour, landed.USERS_IN_LAST_HOUR_SQL),
@@ -28,6 +29,7 @@ CASES = [
     (summary.backfill_daily_country_counts, summary.BACKFILL_SQL),
     (summary.summary_drift, summary.SUMMARY_DRIFT_SQL),
     (summary.repair_drifted_days, summary.REPAIR_DRIFTED_DAYS_SQL),
+    (summary.missing_summary_days, summary.MISSING_SUMMARY_DAYS_SQL),
 ]
 
 

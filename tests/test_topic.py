@@ -198,3 +198,11 @@ def test_topic_against_table_by_day(spark, plain):
     got = {r["day"]: (r["topic_valid"], r["landed"]) for r in topic.topic_vs_table_by_day(spark, tables_dir).collect()}
     assert got == expected
     assert all(r["difference"] == r["landed"] - r["topic_valid"] for r in topic.topic_vs_table_by_day(spark, tables_dir).collect())
+
+
+def test_undecodable_reasons(spark, plain):
+    tables_dir, rows = plain
+    got = {r["reason"]: r["messages"] for r in topic.undecodable_reasons(spark, tables_dir).collect()}
+    expected = collections.Counter(plain_avro.failure(r["value"]) for r in rows if r["rec"] is None)
+    assert got == dict(expected)
+    assert all(plain_avro.failure(r["value"]) == "decoded" for r in rows if r["rec"] is not None)
