@@ -5,23 +5,24 @@ dead-letter the rest, for one batch of messages at a time.
 topic snapshot, and the streaming job (``eventsieve.streaming.ingest``) runs it
 from ``foreachBatch`` for every micro-batch, so both paths share one plan.
 
-Per batch it makes one decoding pass, persists the result, counts everything in
-one aggregation, and then writes, in this order: undecodable messages to a
-quarantine folder, valid rows to the landed table, dead-letter envelopes, and a
-one-row flow count. Each output goes to the batch's own folder with overwrite,
-so a replayed batch replaces its own files and never duplicates rows. An empty
-batch writes nothing; a wholly undecodable one writes only its quarantine and
-counts.
+Per batch it makes one decoding pass into a staging folder partitioned by
+outcome (the flow counts are observed during that write), and then writes, in
+this order: undecodable messages to a quarantine folder, valid rows to the
+landed table, dead-letter envelopes, and a one-row flow count, each read from
+its own outcome partition. Each output goes to the batch's own folder with
+overwrite, so a replayed batch replaces its own files and never duplicates
+rows. An empty batch writes nothing; a wholly undecodable one writes only its
+quarantine and counts.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +38,12 @@ log = logging.getLogger(__name__)
 DEFAULT_AS_OF = "2026-09-29 00:00:00"
 RAW_COLUMNS = ("partition", "offset", "timestamp", "key", "value")
 
+# Outcome of a judged message, the partition column of a batch's staging folder.
+OUTCOME = "outcome"
+VALID = "valid"
+INVALID = "invalid"
+UNDECODABLE = "undecodable"
+
 DEAD_LETTER_SCHEMA = T.StructType(
     [T.StructField("key", T.StringType()), T.StructField("value", T.StringType())]
 )
@@ -80,6 +87,10 @@ class IngestOutputs:
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
+    @property
+    def staging(self) -> str:
+        return f"{self.root}/staging"
+
 
 # Column a stream adds before ``foreachBatch`` to fix one judging instant per
 # micro-batch (``current_timestamp()`` is constant within a streaming batch and
@@ -96,7 +107,12 @@ def validated_messages(messages: DataFrame, as_of: Column, keep: tuple[str, ...]
         keep = tuple(keep) + (AS_OF_COLUMN,)
     decoded = wire.decode_messages(messages, keep=keep)
     rules = quality.user_rules(as_of)
-    return decoded.withColumn(ERRORS, F.when(F.col(wire.DECODABLE), quality.error_list(rules)))
+    ok = F.col(wire.DECODABLE)
+    # Raw bytes are only needed to set undecodable messages aside; dropping them
+    # for decoded rows roughly halves what a staged batch holds.
+    raw = [F.when(~ok, F.col(c)).alias(c) for c in ("key", "value") if c in keep]
+    others = [c for c in decoded.columns if c not in ("key", "value")]
+    return decoded.select(*others, *raw).withColumn(ERRORS, F.when(ok, quality.error_list(rules)))
 
 
 def process_batch(
@@ -105,41 +121,57 @@ def process_batch(
     outputs: IngestOutputs,
     as_of: Column | str | dt.datetime,
 ) -> dict[str, int]:
-    """Run the consumer over one batch of raw messages; returns its flow counts."""
+    """Run the consumer over one batch of raw messages; returns its flow counts.
+
+    One decoding pass writes the judged batch to a staging folder partitioned
+    by outcome while ``observe`` collects the flow counts. Each output is then
+    read from its own outcome partition, so no output decodes again and nothing
+    is held in executor memory. The staging folder is this call's own and is
+    removed once the outputs are written.
+    """
+    if messages.isEmpty():
+        return {k: 0 for k in FLOW_SCHEMA.fieldNames()}
+    spark = messages.sparkSession
     now = as_of if isinstance(as_of, Column) else instant_lit(as_of)
-    batch = validated_messages(messages, now).persist(StorageLevel.MEMORY_AND_DISK)
+    validated = validated_messages(messages, now)
+    ok = F.col(wire.DECODABLE)
+    clean = F.size(ERRORS) == 0
+    outcome = F.when(~ok, F.lit(UNDECODABLE)).when(clean, F.lit(VALID)).otherwise(F.lit(INVALID))
+    seen = Observation(f"ingest-{batch_id}-{uuid.uuid4().hex}")
+    judged = validated.drop(AS_OF_COLUMN).withColumn(OUTCOME, outcome).observe(
+        seen,
+        F.count(F.lit(1)).alias("received"),
+        F.count_if(~ok).alias("undecodable"),
+        F.count_if(ok).alias("decoded"),
+        F.count_if(ok & clean).alias("valid"),
+        F.count_if(ok & ~clean).alias("invalid"),
+    )
+    staged = f"{outputs.staging}/batch_id={int(batch_id)}"
+    judged.write.mode("overwrite").partitionBy(OUTCOME).parquet(staged)
+    counts = {k: int(v or 0) for k, v in seen.get.items()}
     try:
-        ok = F.col(wire.DECODABLE)
-        clean = F.size(ERRORS) == 0
-        row = batch.agg(
-            F.count(F.lit(1)).alias("received"),
-            F.count_if(~ok).alias("undecodable"),
-            F.count_if(ok).alias("decoded"),
-            F.count_if(ok & clean).alias("valid"),
-            F.count_if(ok & ~clean).alias("invalid"),
-        ).first()
-        counts = {k: int(row[k] or 0) for k in FLOW_SCHEMA.fieldNames()}
-        if counts["received"] == 0:
-            return counts
+        stage = spark.read.parquet(staged)
         if counts["undecodable"]:
             log.error("batch %s: %s undecodable messages set aside", batch_id, counts["undecodable"])
-            sinks.write_batch(batch.filter(~ok).select(*RAW_COLUMNS), outputs.quarantine, batch_id)
+            quarantined = stage.filter(F.col(OUTCOME) == UNDECODABLE).select(*RAW_COLUMNS)
+            sinks.write_batch(quarantined, outputs.quarantine, batch_id)
         if counts["valid"]:
-            sinks.write_batch(batch.filter(ok & clean).select(*EVENT_FIELDS), outputs.landed, batch_id)
+            landed = stage.filter(F.col(OUTCOME) == VALID).select(*EVENT_FIELDS)
+            sinks.write_batch(landed, outputs.landed, batch_id)
         if counts["invalid"]:
             log.warning("batch %s: %s invalid rows dead-lettered", batch_id, counts["invalid"])
-            envelopes = quality.dead_letter_envelopes(batch.filter(ok & ~clean), batch_id)
+            envelopes = quality.dead_letter_envelopes(stage.filter(F.col(OUTCOME) == INVALID), batch_id)
             if outputs.dead_letter_kafka:
                 sinks.write_kafka(envelopes, outputs.dead_letter_kafka)
             else:
                 sinks.write_batch(envelopes, outputs.dead_letters, batch_id)
-        counts_row = messages.sparkSession.range(1).select(
+        counts_row = spark.range(1).select(
             *(F.lit(counts[k]).cast("long").alias(k) for k in FLOW_SCHEMA.fieldNames())
         )
         sinks.write_batch(counts_row, outputs.flow, batch_id)
-        return counts
     finally:
-        batch.unpersist()
+        sinks.remove_own(spark, staged)
+    return counts
 
 
 def read_landed_batches(spark: SparkSession, outputs: IngestOutputs) -> DataFrame:

@@ -29,10 +29,19 @@ def read_topic_stream(
     path: str | None = None,
     kafka_options: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The raw topic as a streaming DataFrame with the Kafka source's columns."""
+    """The raw topic as a streaming DataFrame with the Kafka source's columns.
+
+    The per-trigger limits bound the size of each micro-batch, which is also how
+    a large backlog should be caught up: as an available-now stream whose
+    batches each fit comfortably in the cluster, rather than as one batch.
+    """
     if kafka_options:
-        return spark.readStream.format("kafka").options(**kafka_options).load()
+        options = dict(kafka_options)
+        if max_offsets_per_trigger:
+            options.setdefault("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+        return spark.readStream.format("kafka").options(**options).load()
     if path is None:
         raise ValueError("give a topic folder or Kafka options")
     reader = spark.readStream.schema(TOPIC_SCHEMA)
