@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventsieve.functions.timefmt import instant_lit
 from eventsieve.plans.consumer import AS_OF_COLUMN, IngestOutputs, process_batch
-from eventsieve.schema import TOPIC_SCHEMA
+from eventsieve.schema import DEFAULT_TOPIC, TOPIC_SCHEMA
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +39,12 @@ def read_topic_stream(
     """
     if kafka_options:
         options = dict(kafka_options)
+        if not {"subscribe", "subscribePattern", "assign"} & set(options):
+            options["subscribe"] = DEFAULT_TOPIC
+        # A new consumer starts at the end of the topic and keeps running when
+        # retention has removed offsets it had not read yet.
+        options.setdefault("startingOffsets", "latest")
+        options.setdefault("failOnDataLoss", "false")
         if max_offsets_per_trigger:
             options.setdefault("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         return spark.readStream.format("kafka").options(**options).load()
