@@ -44,7 +44,7 @@ def _blank(name: str) -> Column:
 
 
 def user_rules(as_of: Column | str) -> list[Rule]:
-    """The five rules of a user-created event, judged at ``as_of``."""
+    """The five rules of a user-created event, checked at ``as_of``."""
     now = as_of if isinstance(as_of, Column) else instant_lit(as_of)
     return [
         Rule("missing_id", _blank("id")),
@@ -90,7 +90,7 @@ def split_valid_invalid(events: DataFrame, rules: list[Rule]) -> tuple[DataFrame
 
 
 def valid_only(events: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Rows passing every rule, judged directly on the rule flags."""
+    """Rows passing every rule, decided directly on the rule flags."""
     return events.filter(~any_failure(rules))
 
 

@@ -38,7 +38,7 @@ log = logging.getLogger(__name__)
 DEFAULT_AS_OF = "2026-09-29 00:00:00"
 RAW_COLUMNS = ("partition", "offset", "timestamp", "key", "value")
 
-# Outcome of a judged message, the partition column of a batch's staging folder.
+# Outcome of a checked message, the partition column of a batch's staging folder.
 OUTCOME = "outcome"
 VALID = "valid"
 INVALID = "invalid"
@@ -123,7 +123,7 @@ def process_batch(
 ) -> dict[str, int]:
     """Run the consumer over one batch of raw messages; returns its flow counts.
 
-    One decoding pass writes the judged batch to a staging folder partitioned
+    One decoding pass writes the checked batch to a staging folder partitioned
     by outcome while ``observe`` collects the flow counts. Each output is then
     read from its own outcome partition, so no output decodes again and nothing
     is held in executor memory. The staging folder is this call's own and is
@@ -138,7 +138,7 @@ def process_batch(
     clean = F.size(ERRORS) == 0
     outcome = F.when(~ok, F.lit(UNDECODABLE)).when(clean, F.lit(VALID)).otherwise(F.lit(INVALID))
     seen = Observation(f"ingest-{batch_id}-{uuid.uuid4().hex}")
-    judged = validated.drop(AS_OF_COLUMN).withColumn(OUTCOME, outcome).observe(
+    checked = validated.drop(AS_OF_COLUMN).withColumn(OUTCOME, outcome).observe(
         seen,
         F.count(F.lit(1)).alias("received"),
         F.count_if(~ok).alias("undecodable"),
@@ -147,7 +147,7 @@ def process_batch(
         F.count_if(ok & ~clean).alias("invalid"),
     )
     staged = f"{outputs.staging}/batch_id={int(batch_id)}"
-    judged.write.mode("overwrite").partitionBy(OUTCOME).parquet(staged)
+    checked.write.mode("overwrite").partitionBy(OUTCOME).parquet(staged)
     counts = {k: int(v or 0) for k, v in seen.get.items()}
     try:
         stage = spark.read.parquet(staged)

@@ -130,7 +130,7 @@ def end_to_end_daily_counts(spark: SparkSession, tables_dir: str, as_of: str = D
     """Raw responses to daily per-country counts of valid users, as the flow would land them.
 
     Records are stamped and carried at the wire's millisecond precision, then
-    judged by the consumer's rules and counted per creation day and country.
+    checked by the consumer's rules and counted per creation day and country.
     """
     accepted, _ = normalize.split_complete(tables.read_responses(spark, tables_dir))
     landed = normalize.stamp(accepted).withColumn(

@@ -66,14 +66,14 @@ def start_ingest(
 ) -> StreamingQuery:
     """Start the streaming consumer.
 
-    ``as_of`` pins the instant rules are judged at; by default each micro-batch
+    ``as_of`` pins the instant rules are checked at; by default each micro-batch
     uses its own batch time. ``available_now`` processes what is there and stops.
     """
     stream = topic_stream.withColumn(AS_OF_COLUMN, F.current_timestamp())
-    judged_at: Column = F.col(AS_OF_COLUMN) if as_of is None else instant_lit(as_of)
+    checked_at: Column = F.col(AS_OF_COLUMN) if as_of is None else instant_lit(as_of)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = process_batch(batch, batch_id, outputs, judged_at)
+        counts = process_batch(batch, batch_id, outputs, checked_at)
         log.info("batch %s flow counts: %s", batch_id, counts)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", outputs.checkpoint)

@@ -12,6 +12,7 @@ from eventsieve.schema import EVENT_FIELDS
 
 UTC = dt.timezone.utc
 
+# A made-up record and its framed bytes as the Apache Avro Java library writes them.
 GOLDEN = (
     "u1", "Zoë", "Li", "female", "z@x.io", "zl", "NO", "0150", "555", "p",
     dt.datetime(2020, 1, 1, tzinfo=UTC),

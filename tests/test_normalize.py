@@ -18,6 +18,7 @@ UUID4 = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-
 
 
 def result(**changes):
+    """One signup result; every value here, the password included, is made up for the test."""
     base = {
         "gender": "female", "name": {"title": "Ms", "first": "Ann", "last": "Lee"}, "email": "ann@x.io",
         "login": {"username": "ann1", "password": "made-up"}, "location": {"country": "Norway", "postcode": "0150"},

@@ -10,6 +10,7 @@ from eventsieve.schema import EVENT_FIELDS
 
 UTC = dt.timezone.utc
 AS_OF = dt.datetime(2024, 1, 31, tzinfo=UTC)
+# A user record made up for the test.
 BASE = dict(
     id="u1", first_name="Zoë", last_name="Li", gender="female", email="z@x.io", username="zl",
     country="NO", post_code="0150", phone="555", picture_url="p",

@@ -1,4 +1,4 @@
-"""Jobs with a reference SQL statement, compared with DuckDB over the same tables."""
+"""Jobs that plain SQL can state, compared with DuckDB running that SQL over the same tables."""
 
 import pytest
 
@@ -35,7 +35,7 @@ CASES = [
 
 @pytest.mark.parametrize("tables_dir", table_dirs())
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, tables_dir, job, sql):
+def test_matches_equivalent_sql(spark, tables_dir, job, sql):
     con = compare.duck_connection(tables_dir)
     got = compare.spark_rows(job(spark, tables_dir))
     expected = compare.duck_rows(con, sql)
