@@ -92,7 +92,7 @@ class IngestOutputs:
         return f"{self.root}/staging"
 
 
-# Column a stream adds before ``foreachBatch`` to fix one judging instant per
+# Column a stream adds before ``foreachBatch`` to fix one checking instant per
 # micro-batch (``current_timestamp()`` is constant within a streaming batch and
 # kept when the batch is replayed).
 AS_OF_COLUMN = "_as_of"
