@@ -40,18 +40,22 @@ def zigzag(n: Column) -> Column:
     return F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
 
 
-def varint_bytes(unsigned: Column) -> Column:
+def varint_bytes(unsigned: Column, max_bytes: int = 10) -> Column:
     """Base-128 varint of a long read as unsigned 64 bits, as binary (1 to 10 bytes).
 
     The first eight bytes (seven value bits each, high bit set when more
     follow) are packed big-endian into one long and cut to length from its hex
     text; values of 2^56 and above add the remaining one or two bytes. All
     arithmetic is on longs, so the expression stays small and codegen-friendly.
+    ``max_bytes`` may shorten the expression when the value is known to need
+    fewer bytes (a string's byte length needs at most 5, a Spark instant in
+    milliseconds at most 7).
     """
     u = unsigned
+    groups = min(max_bytes, 8)
     packed = F.lit(0).cast("long")
     length = F.lit(1)
-    for k in range(8):
+    for k in range(groups):
         group = F.shiftrightunsigned(u, 7 * k).bitwiseAND(F.lit(0x7F))
         more = F.shiftrightunsigned(u, 7 * (k + 1)) != F.lit(0)
         byte = F.when(more, group.bitwiseOR(F.lit(0x80))).otherwise(group)
@@ -59,6 +63,8 @@ def varint_bytes(unsigned: Column) -> Column:
         if k:
             length = length + (F.shiftrightunsigned(u, 7 * k) != F.lit(0)).cast("int")
     low = F.unhex(F.substring(F.lpad(F.hex(packed), 16, "0"), F.lit(1), length * 2))
+    if max_bytes <= 8:
+        return low
     top = F.shiftrightunsigned(u, 56)
     high = (
         F.when(top == F.lit(0), F.lit(""))
@@ -76,12 +82,12 @@ def frame_header(schema_id: int | Column) -> Column:
 
 def encode_string(s: Column) -> Column:
     """Avro string: zigzag varint of the UTF-8 byte length, then the bytes."""
-    return F.concat(varint_bytes(zigzag(F.octet_length(s).cast("long"))), F.encode(s, "UTF-8"))
+    return F.concat(varint_bytes(zigzag(F.octet_length(s).cast("long")), max_bytes=5), F.encode(s, "UTF-8"))
 
 
 def encode_instant(ts: Column) -> Column:
     """Avro timestamp-millis: zigzag varint of epoch milliseconds, floored."""
-    return varint_bytes(zigzag(F.unix_millis(ts)))
+    return varint_bytes(zigzag(F.unix_millis(ts)), max_bytes=7)
 
 
 def encode_value(schema_id: int | Column, fields: dict[str, Column] | None = None) -> Column:

@@ -131,3 +131,17 @@ def test_arbitrary_bytes_never_fail_and_match_plain_decoder(spark, blobs):
     framed = [b"\x00\x00\x00\x00\x01" + b for b in blobs]
     values = blobs + framed + [plain_avro.encode(GOLDEN) + b for b in blobs]
     assert decode_all(spark, values) == [plain_avro.decode(v) for v in values]
+
+
+def test_varint_edges_match_plain_encoder(spark):
+    from eventsieve.functions import avro
+
+    longs = [0, 1, -1, 63, 64, -65, 127, 128, 8191, 8192, 2**20, 2**27, 2**34, 2**41, 2**48 - 1, -(2**48),
+             2**55, -(2**55), 2**62, -(2**62), 2**63 - 1, -(2**63), -62_135_596_800_000, 253_402_300_799_999]
+    instants = [v for v in longs if -62_135_596_800_000 <= v <= 253_402_300_799_999]
+    lengths = [0, 1, 63, 64, 8191, 8192, 2**20, 2**27, 2**31 - 1]
+    cases = [(longs, 10), (instants, 7), (lengths, 5)]
+    for values, cap in cases:
+        df = spark.createDataFrame([(v,) for v in values], "n long")
+        got = df.select("n", avro.varint_bytes(avro.zigzag(F.col("n")), max_bytes=cap).alias("b")).collect()
+        assert {r["n"]: bytes(r["b"]) for r in got} == {v: plain_avro._zigzag_varint(v) for v in values}
