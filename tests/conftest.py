@@ -1,16 +1,10 @@
-import os
 import tempfile
 
 import pytest
 
+from datasets import data_dir
 from eventsieve.session import build_session
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(DATA_ROOT, name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -37,12 +31,3 @@ def sf001():
 @pytest.fixture(scope="session")
 def small():
     return data_dir("sf0.001")
-
-
-def table_dirs():
-    """The folders whole-table checks run on: sf0.01 and, when present, the odd copy."""
-    dirs = [data_dir("sf0.01")]
-    odd = data_dir("odd")
-    if os.path.isdir(odd):
-        dirs.append(odd)
-    return dirs

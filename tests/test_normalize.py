@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from conftest import table_dirs
+from datasets import table_dirs
 from plain_json import plain_record
 from eventsieve.operators import normalize
 from eventsieve.schema import RECORD_FIELDS

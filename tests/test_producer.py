@@ -9,7 +9,7 @@ import pytest
 
 import plain_avro
 import plain_rules
-from conftest import table_dirs
+from datasets import table_dirs
 from plain_json import plain_record
 from eventsieve.plans import producer
 from eventsieve.session import fresh_dir

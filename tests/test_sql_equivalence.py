@@ -3,7 +3,7 @@
 import pytest
 
 import compare
-from conftest import table_dirs
+from datasets import table_dirs
 from eventsieve.plans import consumer, landed, producer, summary, topic
 
 CASES = [

@@ -14,7 +14,7 @@ import pytest
 
 import plain_avro
 import plain_rules
-from conftest import table_dirs
+from datasets import table_dirs
 from eventsieve.plans import consumer, topic
 
 UTC = dt.timezone.utc
