@@ -5,14 +5,14 @@ dead-letter the rest, for one batch of messages at a time.
 topic snapshot, and the streaming job (``eventsieve.streaming.ingest``) runs it
 from ``foreachBatch`` for every micro-batch, so both paths share one plan.
 
-Per batch it makes one decoding pass into a staging folder partitioned by
-outcome (the flow counts are observed during that write), and then writes, in
-this order: undecodable messages to a quarantine folder, valid rows to the
-landed table, dead-letter envelopes, and a one-row flow count, each read from
-its own outcome partition. Each output goes to the batch's own folder with
-overwrite, so a replayed batch replaces its own files and never duplicates
-rows. An empty batch writes nothing; a wholly undecodable one writes only its
-quarantine and counts.
+Per batch it makes one decoding pass that writes every checked message once,
+partitioned by outcome (the flow counts are observed during that write): the
+valid part is the landed table and the undecodable part the quarantine. Then
+it writes the dead-letter envelopes, built from the invalid part alone, and a
+one-row flow count. Each output goes to the batch's own folder with overwrite,
+so a replayed batch replaces its own files and never duplicates rows. An empty
+batch writes nothing; a wholly undecodable one lands nothing and writes no
+dead letters.
 """
 
 from __future__ import annotations
@@ -53,32 +53,43 @@ FLOW_SCHEMA = T.StructType(
         for name in ("received", "undecodable", "decoded", "valid", "invalid")
     ]
 )
-QUARANTINE_SCHEMA = T.StructType([f for f in TOPIC_SCHEMA.fields if f.name in RAW_COLUMNS])
+# Columns of a checked message as a batch folder stores it (raw key and value
+# only for undecodable messages).
+CHECKED_SCHEMA = T.StructType(
+    [f for f in TOPIC_SCHEMA.fields if f.name in ("partition", "offset", "timestamp")]
+    + list(EVENT_SCHEMA.fields)
+    + [
+        T.StructField("decodable", T.BooleanType()),
+        T.StructField("key", T.BinaryType()),
+        T.StructField("value", T.BinaryType()),
+        T.StructField("validation_errors", T.ArrayType(T.StringType())),
+    ]
+)
 
 
 @dataclass(frozen=True)
 class IngestOutputs:
     """Folders a consumer run writes, each holding one sub-folder per batch.
 
-    With ``dead_letter_kafka`` set (bootstrap servers and ``topic``), dead
-    letters are published to that topic instead of the dead-letter folder.
+    ``batches`` holds every checked message once, partitioned by batch and
+    outcome: the landed table is its ``outcome=valid`` part and the quarantine
+    of undecodable messages its ``outcome=undecodable`` part. Dead letters and
+    flow counts have their own folders. With ``dead_letter_kafka`` set
+    (bootstrap servers and ``topic``), dead letters are published to that topic
+    instead.
     """
 
     root: str
     dead_letter_kafka: dict[str, str] | None = None
 
     @property
-    def landed(self) -> str:
-        return f"{self.root}/landed"
+    def batches(self) -> str:
+        return f"{self.root}/batches"
 
     @property
     def dead_letters(self) -> str:
         return f"{self.root}/dead_letters"
 
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/undecodable"
-
     @property
     def flow(self) -> str:
         return f"{self.root}/flow_counts"
@@ -87,10 +98,6 @@ class IngestOutputs:
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
-    @property
-    def staging(self) -> str:
-        return f"{self.root}/staging"
-
 
 # Column a stream adds before ``foreachBatch`` to fix one checking instant per
 # micro-batch (``current_timestamp()`` is constant within a streaming batch and
@@ -123,11 +130,12 @@ def process_batch(
 ) -> dict[str, int]:
     """Run the consumer over one batch of raw messages; returns its flow counts.
 
-    One decoding pass writes the checked batch to a staging folder partitioned
-    by outcome while ``observe`` collects the flow counts. Each output is then
-    read from its own outcome partition, so no output decodes again and nothing
-    is held in executor memory. The staging folder is this call's own and is
-    removed once the outputs are written.
+    One decoding pass writes every checked message once, into the batch's
+    folder partitioned by outcome, while ``observe`` collects the flow counts.
+    That write lands the valid rows and sets the undecodable ones aside; then
+    the dead-letter envelopes are built from the invalid partition alone, and
+    the counts are written. Every write replaces the batch's own folder, so a
+    replayed batch never duplicates anything.
     """
     if messages.isEmpty():
         return {k: 0 for k in FLOW_SCHEMA.fieldNames()}
@@ -146,36 +154,39 @@ def process_batch(
         F.count_if(ok & clean).alias("valid"),
         F.count_if(ok & ~clean).alias("invalid"),
     )
-    staged = f"{outputs.staging}/batch_id={int(batch_id)}"
-    checked.write.mode("overwrite").partitionBy(OUTCOME).parquet(staged)
+    batch_dir = f"{outputs.batches}/batch_id={int(batch_id)}"
+    checked.select(*CHECKED_SCHEMA.fieldNames(), OUTCOME).write.mode("overwrite").partitionBy(OUTCOME).parquet(
+        batch_dir
+    )
     counts = {k: int(v or 0) for k, v in seen.get.items()}
-    try:
-        stage = spark.read.parquet(staged)
-        if counts["undecodable"]:
-            log.error("batch %s: %s undecodable messages set aside", batch_id, counts["undecodable"])
-            quarantined = stage.filter(F.col(OUTCOME) == UNDECODABLE).select(*RAW_COLUMNS)
-            sinks.write_batch(quarantined, outputs.quarantine, batch_id)
-        if counts["valid"]:
-            landed = stage.filter(F.col(OUTCOME) == VALID).select(*EVENT_FIELDS)
-            sinks.write_batch(landed, outputs.landed, batch_id)
-        if counts["invalid"]:
-            log.warning("batch %s: %s invalid rows dead-lettered", batch_id, counts["invalid"])
-            envelopes = quality.dead_letter_envelopes(stage.filter(F.col(OUTCOME) == INVALID), batch_id)
-            if outputs.dead_letter_kafka:
-                sinks.write_kafka(envelopes, outputs.dead_letter_kafka)
-            else:
-                sinks.write_batch(envelopes, outputs.dead_letters, batch_id)
-        counts_row = spark.range(1).select(
-            *(F.lit(counts[k]).cast("long").alias(k) for k in FLOW_SCHEMA.fieldNames())
-        )
-        sinks.write_batch(counts_row, outputs.flow, batch_id)
-    finally:
-        sinks.remove_own(spark, staged)
+    if counts["undecodable"]:
+        log.error("batch %s: %s undecodable messages set aside", batch_id, counts["undecodable"])
+    if counts["invalid"]:
+        log.warning("batch %s: %s invalid rows dead-lettered", batch_id, counts["invalid"])
+        invalid = spark.read.schema(CHECKED_SCHEMA).parquet(f"{batch_dir}/{OUTCOME}={INVALID}")
+        envelopes = quality.dead_letter_envelopes(invalid, batch_id)
+        if outputs.dead_letter_kafka:
+            sinks.write_kafka(envelopes, outputs.dead_letter_kafka)
+        else:
+            sinks.write_batch(envelopes, outputs.dead_letters, batch_id)
+    counts_row = spark.range(1).select(*(F.lit(counts[k]).cast("long").alias(k) for k in FLOW_SCHEMA.fieldNames()))
+    sinks.write_batch(counts_row, outputs.flow, batch_id)
     return counts
 
 
+def _checked(spark: SparkSession, outputs: IngestOutputs, which: str) -> DataFrame:
+    full = T.StructType(
+        list(CHECKED_SCHEMA.fields)
+        + [T.StructField("batch_id", T.LongType()), T.StructField(OUTCOME, T.StringType())]
+    )
+    if not sinks.path_exists(spark, outputs.batches):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(outputs.batches).filter(F.col(OUTCOME) == F.lit(which))
+
+
 def read_landed_batches(spark: SparkSession, outputs: IngestOutputs) -> DataFrame:
-    return sinks.read_batches(spark, outputs.landed, EVENT_SCHEMA).select(*EVENT_FIELDS)
+    """The rows this consumer landed: the valid part of its batches."""
+    return _checked(spark, outputs, VALID).select(*EVENT_FIELDS)
 
 
 def read_dead_letters(spark: SparkSession, outputs: IngestOutputs) -> DataFrame:
@@ -187,7 +198,8 @@ def read_flow_counts(spark: SparkSession, outputs: IngestOutputs) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, outputs: IngestOutputs) -> DataFrame:
-    return sinks.read_batches(spark, outputs.quarantine, QUARANTINE_SCHEMA)
+    """Undecodable messages with their raw columns and batch id."""
+    return _checked(spark, outputs, UNDECODABLE).select(*RAW_COLUMNS, "batch_id")
 
 
 def run_batch_ingest(

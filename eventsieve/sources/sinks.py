@@ -34,15 +34,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the calling job created itself in this run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
     """Write one batch's rows to its own folder, replacing an earlier attempt."""
     target = _join(root, f"batch_id={int(batch_id)}")

@@ -81,7 +81,7 @@ def test_empty_and_undecodable_batches_land_nothing(spark):
     junk = spark.createDataFrame([(None, b"\x00\x01", "t", 0, 1, None, 0), (b"k", None, "t", 0, 2, None, 0)], TOPIC_SCHEMA)
     counts = process_batch(junk, 1, outputs, AS_OF)
     assert counts["undecodable"] == 2 and counts["decoded"] == 0
-    assert not sinks.path_exists(spark, outputs.landed)
+    assert read_landed_batches(spark, outputs).count() == 0
     assert not sinks.path_exists(spark, outputs.dead_letters)
     assert consumer.read_quarantine(spark, outputs).count() == 2
 
