@@ -144,3 +144,18 @@ def test_varint_edges_match_plain_encoder(spark):
         df = spark.createDataFrame([(v,) for v in values], "n long")
         got = df.select("n", avro.varint_bytes(avro.zigzag(F.col("n")), max_bytes=cap).alias("b")).collect()
         assert {r["n"]: bytes(r["b"]) for r in got} == {v: plain_avro._zigzag_varint(v) for v in values}
+
+
+_TEXT = st.text(st.characters(exclude_categories=("Cs",)), max_size=40)
+_INSTANT = st.datetimes(
+    min_value=dt.datetime(1, 1, 1), max_value=dt.datetime(9999, 12, 31, 23, 59, 59), timezones=st.just(UTC)
+).map(lambda t: t.replace(microsecond=t.microsecond // 1000 * 1000))
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(*([_TEXT] * 10), _INSTANT, _INSTANT), min_size=1, max_size=20))
+def test_decode_inverts_encode(spark, records):
+    # Arbitrary records made up by hypothesis, instants at millisecond precision.
+    values = [bytes(m["value"]) for m in wire.encode_messages(events_df(spark, records), schema_id=3).collect()]
+    assert values == [plain_avro.encode(r, schema_id=3) for r in records]
+    assert decode_all(spark, values) == records

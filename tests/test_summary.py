@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from eventsieve.plans import landed as landed_jobs
 from eventsieve.plans import summary
 from eventsieve.schema import EVENT_FIELDS
 from eventsieve.session import fresh_dir
@@ -86,3 +89,10 @@ def test_repair_touches_only_drifted_days(spark):
     assert summary.repair(spark, rows, root) == [dt.date(2026, 8, 11), dt.date(2026, 8, 12)]
     assert table(spark, root) == [(dt.date(2026, 8, 10), "NO", 1), (dt.date(2026, 8, 11), "NO", 1), (dt.date(2026, 8, 11), "SE", 1)]
     assert summary.repair(spark, rows, root) == []
+
+
+def test_day_counts_sum_to_the_days_rows(spark, sf001):
+    for day in ("2026-07-01", "2026-08-15", "2026-09-27"):
+        counts = landed_jobs.daily_country_counts_for_day(spark, sf001, day)
+        total = counts.agg(F.sum("user_count")).first()[0] or 0
+        assert total == landed_jobs.users_created_on_day(spark, sf001, day).count()
