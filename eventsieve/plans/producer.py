@@ -10,6 +10,7 @@ by ``DataFrame.observe`` during the write instead of by extra passes.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ def publish(
     """
     parsed = normalize.parse_responses(responses)
     ok = F.col("has_record") & normalize.complete()
-    seen = Observation(f"publish_{batch_id}")
+    seen = Observation(f"publish-{batch_id}-{uuid.uuid4().hex}")
     observed = parsed.observe(
         seen,
         F.count(F.lit(1)).alias("responses"),
