@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventsieve.functions.timefmt import as_date, utc_date
-from eventsieve.operators import metrics
+from eventsieve.operators import audit, metrics, wire
 from eventsieve.session import fresh_dir
 from eventsieve.sources import sinks, tables
 
@@ -189,6 +189,34 @@ HAVING CAST(created_at AT TIME ZONE 'UTC' AS DATE) NOT IN (SELECT run_date FROM
 """
 
 
+def summary_rerun_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every day whose summary should be recomputed, with the reasons.
+
+    One row per UTC day with late messages on the topic (``late_messages``),
+    stored counts that no longer match the landed table (``drifted_rows``), or
+    landed users but no summary at all (``never_run``). Each signal is first
+    reduced to one row per day, so the joins are between day-sized tables.
+    """
+    decoded = wire.decode_messages(tables.read_topic(spark, tables_dir), keep=("timestamp",))
+    late = audit.late_arrival_days(decoded).select("day", "late_messages")
+    drifted = (
+        drift(tables.read_landed(spark, tables_dir), tables.read_summary(spark, tables_dir))
+        .groupBy(F.col("run_date").alias("day"))
+        .agg(F.count(F.lit(1)).alias("drifted_rows"))
+    )
+    missing = missing_summary_days(spark, tables_dir).select("day", F.lit(True).alias("never_run"))
+    return (
+        late.join(drifted, "day", "full")
+        .join(missing, "day", "full")
+        .select(
+            "day",
+            F.coalesce("late_messages", F.lit(0)).cast("long").alias("late_messages"),
+            F.coalesce("drifted_rows", F.lit(0)).cast("long").alias("drifted_rows"),
+            F.coalesce("never_run", F.lit(False)).alias("never_run"),
+        )
+    )
+
+
 def repair_drifted_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = _seeded_summary(spark, tables_dir)
     repair(spark, tables.read_landed(spark, tables_dir), root)

@@ -1,11 +1,12 @@
 """Daily summary table semantics: replace one day, empty a day, backfill, repair."""
 
+import collections
 import datetime as dt
 
 from pyspark.sql import functions as F
 
 from eventsieve.plans import landed as landed_jobs
-from eventsieve.plans import summary
+from eventsieve.plans import summary, topic
 from eventsieve.schema import EVENT_FIELDS
 from eventsieve.session import fresh_dir
 from eventsieve.sources import sinks
@@ -96,3 +97,13 @@ def test_day_counts_sum_to_the_days_rows(spark, sf001):
         counts = landed_jobs.daily_country_counts_for_day(spark, sf001, day)
         total = counts.agg(F.sum("user_count")).first()[0] or 0
         assert total == landed_jobs.users_created_on_day(spark, sf001, day).count()
+
+
+def test_rerun_plan_joins_the_three_signals(spark, sf001):
+    plan = {r["day"]: (r["late_messages"], r["drifted_rows"], r["never_run"])
+            for r in summary.summary_rerun_plan(spark, sf001).collect()}
+    late = {r["day"]: r["late_messages"] for r in topic.late_arrival_days(spark, sf001).collect()}
+    drifted = collections.Counter(r["run_date"] for r in summary.summary_drift(spark, sf001).collect())
+    missing = {r["day"] for r in summary.missing_summary_days(spark, sf001).collect()}
+    days = set(late) | set(drifted) | missing
+    assert plan == {d: (late.get(d, 0), drifted.get(d, 0), d in missing) for d in days}
