@@ -14,6 +14,7 @@ fields Spark reads directly.
 
 from __future__ import annotations
 
+import functools
 import sys
 
 from pyspark import cloudpickle
@@ -109,21 +110,30 @@ def encode_key(id_col: Column | str) -> Column:
     return F.encode(_col(id_col), "UTF-8")
 
 
-FRAME_TYPE = T.StructType(
-    [T.StructField("ok", T.BooleanType())]
-    + [T.StructField(f"s{i}", T.StringType()) for i in range(avro_frames.STRING_COUNT)]
-    + [T.StructField(f"l{i}", T.LongType()) for i in range(avro_frames.LONG_COUNT)]
-    + [T.StructField("reason", T.IntegerType())]
-)
+def _frame_type(wanted: tuple[int, ...]) -> T.StructType:
+    return T.StructType(
+        [T.StructField("ok", T.BooleanType())]
+        + [T.StructField(f"s{i}", T.StringType()) for i in wanted]
+        + [T.StructField(f"l{i}", T.LongType()) for i in range(avro_frames.LONG_COUNT)]
+        + [T.StructField("reason", T.IntegerType())]
+    )
+
 
-# Marked nondeterministic only so that the optimizer never copies the call into
-# a pushed-down filter: each value is decoded exactly once.
-_decode_frames_udf = F.arrow_udf(avro_frames.decode_frames, FRAME_TYPE).asNondeterministic()
+@functools.lru_cache(maxsize=None)
+def _decode_udf(wanted: tuple[int, ...]):
+    # Marked nondeterministic only so that the optimizer never copies the call
+    # into a pushed-down filter: each value is decoded exactly once.
+    return F.arrow_udf(avro_frames.decoder(wanted), _frame_type(wanted)).asNondeterministic()
 
 
-def frame_layout(value: Column | str) -> Column:
-    """Struct of the decoded record: ``ok``, the ten strings, the two epoch-millisecond longs."""
-    return _decode_frames_udf(_col(value))
+def frame_layout(value: Column | str, fields: tuple[str, ...] | list[str] = STRING_FIELDS) -> Column:
+    """Struct of the decoded record: ``ok``, the string fields asked for, the two epoch-millisecond longs.
+
+    Naming only the string fields a job reads saves copying the others out of
+    the Python worker; decodability is judged on the whole record either way.
+    """
+    wanted = tuple(i for i, name in enumerate(STRING_FIELDS) if name in set(fields))
+    return _decode_udf(wanted)(_col(value))
 
 
 def failure_reason(layout: Column | str) -> Column:
@@ -135,16 +145,20 @@ def failure_reason(layout: Column | str) -> Column:
     return out
 
 
-def decode_columns(df: DataFrame, layout: str, keep: list[str], flag: str) -> DataFrame:
-    """Project ``keep``, the decodable ``flag`` and the twelve event fields from a decoded struct.
+def decode_columns(
+    df: DataFrame, layout: str, keep: list[str], flag: str, fields: tuple[str, ...] | list[str] = STRING_FIELDS
+) -> DataFrame:
+    """Project ``keep``, the event fields asked for and the decodable ``flag`` from a decoded struct.
 
     Every output is a plain struct field access, so the optimizer may inline
     them into later filters and projections at no cost.
     """
     lay = F.col(layout)
+    strings = [(i, name) for i, name in enumerate(STRING_FIELDS) if name in set(fields)]
+    instants = [(i, name) for i, name in enumerate(TIMESTAMP_FIELDS) if name in set(fields)]
     return df.select(
         *keep,
-        *(lay[f"s{i}"].alias(name) for i, name in enumerate(STRING_FIELDS)),
-        *(F.timestamp_millis(lay[f"l{i}"]).alias(name) for i, name in enumerate(TIMESTAMP_FIELDS)),
+        *(lay[f"s{i}"].alias(name) for i, name in strings),
+        *(F.timestamp_millis(lay[f"l{i}"]).alias(name) for i, name in instants),
         F.coalesce(lay["ok"], F.lit(False)).alias(flag),
     )

@@ -95,8 +95,32 @@ def _utf8_rows(offsets, payload, ok):
         return good
 
 
-def decode_frames(values: pa.Array) -> pa.Array:
-    """Decode each framed value of a binary Arrow array into a struct of the record's fields."""
+def _valid_text(data, high_bytes, starts, lengths, ok):
+    """Rows whose string field is valid UTF-8.
+
+    ``high_bytes`` counts bytes of 0x80 and above up to each position, so a
+    field with none of them is ASCII, hence valid, without copying it. Only the
+    fields that contain such bytes are gathered and checked.
+    """
+    ends = starts + lengths
+    suspect = ok & (high_bytes[ends] - high_bytes[starts] > 0)
+    rows = np.flatnonzero(suspect)
+    if rows.size == 0:
+        return ok
+    offs, payload = _gather(data, starts[rows], lengths[rows])
+    checked = _utf8_rows(offs, payload, np.ones(rows.size, dtype=bool))
+    good = ok.copy()
+    good[rows[~checked]] = False
+    return good
+
+
+def decode_frames(values: pa.Array, wanted: tuple[int, ...] = tuple(range(STRING_COUNT))) -> pa.Array:
+    """Decode each framed value of a binary Arrow array into a struct of the record's fields.
+
+    Every field is parsed and every string is checked, so ``ok`` and ``reason``
+    do not depend on ``wanted``; only the string fields listed in ``wanted``
+    (by position) are copied out, as ``s<i>``.
+    """
     if isinstance(values, pa.ChunkedArray):
         values = values.combine_chunks()
     values = values.cast(pa.large_binary())
@@ -137,21 +161,28 @@ def decode_frames(values: pa.Array) -> pa.Array:
             longs[field - STRING_COUNT] = np.where(ok, value, 0)
             pos = np.where(ok, after, pos)
 
-    pieces = []
+    high_bytes = np.zeros(data.size + 1, dtype=np.int64)
+    np.cumsum(data >= 0x80, out=high_bytes[1:])
     for field in range(STRING_COUNT):
-        offs, payload = _gather(data, starts[field], np.where(ok, lengths[field], 0))
-        fail(_utf8_rows(offs, payload, ok), 6)
-        pieces.append((offs, payload))
+        fail(_valid_text(data, high_bytes, starts[field], np.where(ok, lengths[field], 0), ok), 6)
 
-    # A row that fails a later check keeps its bytes in the gathered buffers, but
-    # the validity bitmap marks it NULL in every field.
     validity = pa.array(ok, type=pa.bool_()).buffers()[1]
     columns = [pa.array(ok, type=pa.bool_())]
-    for offs, payload in pieces:
+    for field in wanted:
+        offs, payload = _gather(data, starts[field], np.where(ok, lengths[field], 0))
         arr = pa.Array.from_buffers(pa.large_string(), n, [validity, pa.py_buffer(offs), pa.py_buffer(payload)])
         columns.append(arr.cast(pa.string()))
     for i in range(LONG_COUNT):
         columns.append(pa.Array.from_buffers(pa.int64(), n, [validity, pa.py_buffer(np.where(ok, longs[i], 0))]))
     columns.append(pa.array(reason, type=pa.int32()))
-    names = ["ok"] + [f"s{i}" for i in range(STRING_COUNT)] + [f"l{i}" for i in range(LONG_COUNT)] + ["reason"]
+    names = ["ok"] + [f"s{i}" for i in wanted] + [f"l{i}" for i in range(LONG_COUNT)] + ["reason"]
     return pa.StructArray.from_arrays(columns, names=names)
+
+
+def decoder(wanted: tuple[int, ...]):
+    """A batch decoder that copies out only the string fields in ``wanted``."""
+
+    def decode(values: pa.Array) -> pa.Array:
+        return decode_frames(values, wanted)
+
+    return decode

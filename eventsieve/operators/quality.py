@@ -32,6 +32,9 @@ RULE_LABELS: tuple[str, ...] = (
 
 ERRORS = "validation_errors"
 
+# The event fields the rules read.
+RULE_FIELDS: tuple[str, ...] = ("id", "email", "username", "country", "registered_date")
+
 
 @dataclass(frozen=True)
 class Rule:

@@ -45,24 +45,29 @@ def header_schema_id(value: Column) -> Column:
     )
 
 
-def decode_messages(messages: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
-    """Decode every message value into the twelve event fields.
+def decode_messages(
+    messages: DataFrame, keep: tuple[str, ...] | list[str] = (), fields: tuple[str, ...] | list[str] = EVENT_FIELDS
+) -> DataFrame:
+    """Decode every message value into event fields.
 
-    Adds the boolean ``decodable`` and the event columns (NULL when not
-    decodable) after the ``keep`` columns. No row is dropped, so the
-    undecodable ones can be counted or set aside.
+    Adds the boolean ``decodable`` and the event columns in ``fields`` (NULL
+    when not decodable) after the ``keep`` columns. No row is dropped, so the
+    undecodable ones can be counted or set aside. Whether a message is
+    decodable never depends on ``fields``; naming fewer only saves work.
     """
     carried = list(keep) + ([] if "value" in keep else ["value"])
-    located = messages.select(*carried, avro.frame_layout("value").alias(_LAYOUT))
-    return avro.decode_columns(located, _LAYOUT, list(keep), DECODABLE)
+    located = messages.select(*carried, avro.frame_layout("value", fields).alias(_LAYOUT))
+    return avro.decode_columns(located, _LAYOUT, list(keep), DECODABLE, fields)
 
 
-def decoded_events(messages: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
+def decoded_events(
+    messages: DataFrame, keep: tuple[str, ...] | list[str] = (), fields: tuple[str, ...] | list[str] = EVENT_FIELDS
+) -> DataFrame:
     """Only decodable messages, as flat events; transport columns dropped unless kept."""
     return (
-        decode_messages(messages, keep)
+        decode_messages(messages, keep, fields)
         .filter(F.col(DECODABLE))
-        .select(*keep, *EVENT_FIELDS)
+        .select(*keep, *(name for name in EVENT_FIELDS if name in set(fields)))
     )
 
 
@@ -70,12 +75,12 @@ def undecodable_messages(
     messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp", "key", "value")
 ) -> DataFrame:
     """The messages that cannot be decoded, tombstones included, with raw columns unchanged."""
-    return decode_messages(messages, keep=keep).filter(~F.col(DECODABLE)).select(*keep)
+    return decode_messages(messages, keep=keep, fields=()).filter(~F.col(DECODABLE)).select(*keep)
 
 
 def undecodable_reasons(messages: DataFrame) -> DataFrame:
     """Undecodable messages per failure reason (NULL value, short, truncated, bad length, ...)."""
-    located = messages.select(avro.frame_layout("value").alias(_LAYOUT))
+    located = messages.select(avro.frame_layout("value", ()).alias(_LAYOUT))
     return (
         located.filter(~F.coalesce(F.col(_LAYOUT)["ok"], F.lit(False)))
         .groupBy(avro.failure_reason(_LAYOUT).alias("reason"))

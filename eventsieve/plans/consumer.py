@@ -224,8 +224,11 @@ def run_batch_ingest(
 # ---------------------------------------------------------------------------
 
 
-def _decoded(spark: SparkSession, tables_dir: str, keep: tuple[str, ...]) -> DataFrame:
-    return wire.decode_messages(tables.read_topic(spark, tables_dir), keep=keep)
+_RULES_AND_CREATION = quality.RULE_FIELDS + ("created_at",)
+
+
+def _decoded(spark: SparkSession, tables_dir: str, keep: tuple[str, ...], fields: tuple[str, ...]) -> DataFrame:
+    return wire.decode_messages(tables.read_topic(spark, tables_dir), keep=keep, fields=fields)
 
 
 def decode_user_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,12 +263,12 @@ def dead_letter_envelopes(
 
 
 def rule_violation_counts(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    events = wire.decoded_events(tables.read_topic(spark, tables_dir))
+    events = wire.decoded_events(tables.read_topic(spark, tables_dir), fields=quality.RULE_FIELDS)
     return quality.failure_counts(events, quality.user_rules(as_of))
 
 
 def error_combination_counts(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    events = wire.decoded_events(tables.read_topic(spark, tables_dir))
+    events = wire.decoded_events(tables.read_topic(spark, tables_dir), fields=quality.RULE_FIELDS)
     annotated = quality.annotate(events, quality.user_rules(as_of))
     return (
         annotated.filter(F.size(ERRORS) > 0)
@@ -275,7 +278,7 @@ def error_combination_counts(spark: SparkSession, tables_dir: str, as_of: str =
 
 
 def rule_failures_by_day(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    events = wire.decoded_events(tables.read_topic(spark, tables_dir))
+    events = wire.decoded_events(tables.read_topic(spark, tables_dir), fields=_RULES_AND_CREATION)
     dated = events.withColumn("day", utc_date("created_at"))
     return (
         quality.failed_labels(dated, quality.user_rules(as_of), keep=["day"])
@@ -286,7 +289,7 @@ def rule_failures_by_day(spark: SparkSession, tables_dir: str, as_of: str = DEFA
 
 def rule_failures_by_country(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Failures per (country, rule) with the country's message count, from one aggregation."""
-    events = wire.decoded_events(tables.read_topic(spark, tables_dir))
+    events = wire.decoded_events(tables.read_topic(spark, tables_dir), fields=quality.RULE_FIELDS)
     rules = quality.user_rules(as_of)
     per_country = events.groupBy("country").agg(
         F.count(F.lit(1)).alias("messages"),
@@ -301,7 +304,7 @@ def rule_failures_by_country(spark: SparkSession, tables_dir: str, as_of: str =
 
 
 def validation_outcomes_by_day(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    events = wire.decoded_events(tables.read_topic(spark, tables_dir))
+    events = wire.decoded_events(tables.read_topic(spark, tables_dir), fields=_RULES_AND_CREATION)
     bad = quality.any_failure(quality.user_rules(as_of))
     return (
         events.groupBy(utc_date("created_at").alias("day"))
@@ -337,19 +340,19 @@ WHERE len(errs) > 0
 
 
 def flow_counts(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    decoded = _decoded(spark, tables_dir, keep=())
+    decoded = _decoded(spark, tables_dir, keep=(), fields=quality.RULE_FIELDS)
     return metrics.flow_counts(decoded, quality.user_rules(as_of))
 
 
 def flow_counts_by_hour(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    decoded = _decoded(spark, tables_dir, keep=("timestamp",))
+    decoded = _decoded(spark, tables_dir, keep=("timestamp",), fields=quality.RULE_FIELDS)
     return metrics.flow_counts_by_hour(decoded, quality.user_rules(as_of))
 
 
 def approx_distinct_users_by_country(
     spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, rsd: float = 0.01
 ) -> DataFrame:
-    events = wire.decoded_events(tables.read_topic(spark, tables_dir))
+    events = wire.decoded_events(tables.read_topic(spark, tables_dir), fields=quality.RULE_FIELDS)
     valid = quality.valid_only(events, quality.user_rules(as_of))
     return valid.groupBy("country").agg(F.approx_count_distinct("id", rsd).alias("approx_users"))
 

@@ -197,7 +197,9 @@ def summary_rerun_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed users but no summary at all (``never_run``). Each signal is first
     reduced to one row per day, so the joins are between day-sized tables.
     """
-    decoded = wire.decode_messages(tables.read_topic(spark, tables_dir), keep=("timestamp",))
+    decoded = wire.decode_messages(
+        tables.read_topic(spark, tables_dir), keep=("timestamp",), fields=("created_at",)
+    )
     late = audit.late_arrival_days(decoded).select("day", "late_messages")
     drifted = (
         drift(tables.read_landed(spark, tables_dir), tables.read_summary(spark, tables_dir))

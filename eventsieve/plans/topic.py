@@ -91,27 +91,35 @@ FROM totals t LEFT JOIN ranked r ON r.partition = t.partition AND r.r = 1
 
 
 def key_id_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    decoded = wire.decode_messages(tables.read_topic(spark, tables_dir), keep=("partition", "offset", "key"))
+    decoded = wire.decode_messages(
+        tables.read_topic(spark, tables_dir), keep=("partition", "offset", "key"), fields=("id",)
+    )
     return audit.key_id_mismatches(decoded)
 
 
 def undecodable_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    decoded = wire.decode_messages(tables.read_topic(spark, tables_dir), keep=("partition", "value"))
+    decoded = wire.decode_messages(tables.read_topic(spark, tables_dir), keep=("partition", "value"), fields=())
     return audit.undecodable_by_partition(decoded)
 
 
 def ingest_lag_stats_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    decoded = wire.decode_messages(tables.read_topic(spark, tables_dir), keep=("timestamp",))
+    decoded = wire.decode_messages(
+        tables.read_topic(spark, tables_dir), keep=("timestamp",), fields=("created_at",)
+    )
     return audit.ingest_lag_by_day(decoded)
 
 
 def approx_ingest_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    decoded = wire.decode_messages(tables.read_topic(spark, tables_dir), keep=("timestamp",))
+    decoded = wire.decode_messages(
+        tables.read_topic(spark, tables_dir), keep=("timestamp",), fields=("created_at",)
+    )
     return audit.lag_quantiles(decoded)
 
 
 def late_arrival_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    decoded = wire.decode_messages(tables.read_topic(spark, tables_dir), keep=("timestamp",))
+    decoded = wire.decode_messages(
+        tables.read_topic(spark, tables_dir), keep=("timestamp",), fields=("created_at",)
+    )
     return audit.late_arrival_days(decoded)
 
 
@@ -121,7 +129,9 @@ def topic_vs_table_by_day(spark: SparkSession, tables_dir: str, as_of: str = DEF
     Both sides are reduced to one row per day before the full outer join, so
     the join is between two tables of at most a few thousand rows.
     """
-    events = wire.decoded_events(tables.read_topic(spark, tables_dir))
+    events = wire.decoded_events(
+        tables.read_topic(spark, tables_dir), fields=quality.RULE_FIELDS + ("created_at",)
+    )
     valid = quality.valid_only(events, quality.user_rules(as_of))
     topic_days = valid.groupBy(utc_date("created_at").alias("day")).agg(
         F.count(F.lit(1)).alias("topic_valid")

@@ -29,7 +29,7 @@ from eventsieve.sources import sinks
 def _valid_events(
     topic_stream: DataFrame, as_of: str | dt.datetime, allowed_lateness: str | None
 ) -> tuple[DataFrame, list[quality.Rule]]:
-    events = wire.decoded_events(topic_stream)
+    events = wire.decoded_events(topic_stream, fields=quality.RULE_FIELDS + ("created_at",))
     if allowed_lateness:
         events = events.withWatermark("created_at", allowed_lateness)
     return events, quality.user_rules(instant_lit(as_of))
@@ -66,7 +66,7 @@ def hourly_valid_counts_stream(
 
 def rule_violation_counts_stream(topic_stream: DataFrame, as_of: str | dt.datetime) -> DataFrame:
     """Running failures per rule: always five rows, zeros included."""
-    events = wire.decoded_events(topic_stream)
+    events = wire.decoded_events(topic_stream, fields=quality.RULE_FIELDS)
     return quality.failure_counts(events, quality.user_rules(instant_lit(as_of)))
 
 
