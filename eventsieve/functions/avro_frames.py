@@ -127,7 +127,11 @@ def decode_frames(values: pa.Array, wanted: tuple[int, ...] = tuple(range(STRING
     n = len(values)
     buffers = values.buffers()
     offsets = np.frombuffer(buffers[1], dtype=np.int64)[values.offset : values.offset + n + 1]
-    data = np.frombuffer(buffers[2], dtype=np.uint8) if buffers[2] is not None else np.zeros(1, np.uint8)
+    data = np.frombuffer(buffers[2], dtype=np.uint8) if buffers[2] is not None else np.zeros(0, np.uint8)
+    # Work only on this batch's bytes: a sliced array shares its parent's buffer.
+    base = int(offsets[0]) if n else 0
+    data = data[base : int(offsets[-1])] if n else data[:0]
+    offsets = offsets - base
     if data.size == 0:
         data = np.zeros(1, np.uint8)
     begin = offsets[:-1]
@@ -161,15 +165,28 @@ def decode_frames(values: pa.Array, wanted: tuple[int, ...] = tuple(range(STRING
             longs[field - STRING_COUNT] = np.where(ok, value, 0)
             pos = np.where(ok, after, pos)
 
-    high_bytes = np.zeros(data.size + 1, dtype=np.int64)
-    np.cumsum(data >= 0x80, out=high_bytes[1:])
+    # Fields to return are copied out and checked in one go; the others are
+    # checked in place, copying only those that hold non-ASCII bytes.
+    high_bytes = None
+    pieces = {}
     for field in range(STRING_COUNT):
-        fail(_valid_text(data, high_bytes, starts[field], np.where(ok, lengths[field], 0), ok), 6)
+        kept = np.where(ok, lengths[field], 0)
+        if field in wanted:
+            offs, payload = _gather(data, starts[field], kept)
+            fail(_utf8_rows(offs, payload, ok), 6)
+            pieces[field] = (offs, payload)
+        else:
+            if high_bytes is None:
+                high_bytes = np.zeros(data.size + 1, dtype=np.int32)
+                np.cumsum(data >= 0x80, dtype=np.int32, out=high_bytes[1:])
+            fail(_valid_text(data, high_bytes, starts[field], kept, ok), 6)
 
+    # A row that fails a later check keeps its bytes in the copied buffers, but
+    # the validity bitmap marks it NULL in every field.
     validity = pa.array(ok, type=pa.bool_()).buffers()[1]
     columns = [pa.array(ok, type=pa.bool_())]
     for field in wanted:
-        offs, payload = _gather(data, starts[field], np.where(ok, lengths[field], 0))
+        offs, payload = pieces[field]
         arr = pa.Array.from_buffers(pa.large_string(), n, [validity, pa.py_buffer(offs), pa.py_buffer(payload)])
         columns.append(arr.cast(pa.string()))
     for i in range(LONG_COUNT):
