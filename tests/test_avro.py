@@ -2,12 +2,13 @@
 
 import datetime as dt
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import plain_avro
-from eventsieve.functions import avro
+from eventsieve.functions import avro, avro_frames
 from eventsieve.operators import wire
 from eventsieve.schema import EVENT_FIELDS
 
@@ -159,3 +160,18 @@ def test_decode_inverts_encode(spark, records):
     values = [bytes(m["value"]) for m in wire.encode_messages(events_df(spark, records), schema_id=3).collect()]
     assert values == [plain_avro.encode(r, schema_id=3) for r in records]
     assert decode_all(spark, values) == records
+
+
+def test_decoder_handles_sliced_arrays_and_field_subsets():
+    good = plain_avro.encode(GOLDEN)
+    # A mix of good and damaged values, made up for the test.
+    values = [good, None, good[:9], b"\x00\x00\x00\x00\x01\x01", good + b"tail"] * 7
+    whole = pa.array(values, type=pa.binary())
+    for lo, hi in ((0, len(values)), (3, 17), (11, 12), (20, 20)):
+        sliced = avro_frames.decode_frames(whole[lo:hi])
+        fresh = avro_frames.decode_frames(pa.array(values[lo:hi], type=pa.binary()))
+        assert sliced.equals(fresh)
+        subset = avro_frames.decode_frames(whole[lo:hi], (0, 6))
+        assert subset.field("ok").equals(fresh.field("ok"))
+        assert subset.field("reason").equals(fresh.field("reason"))
+        assert subset.field("s6").equals(fresh.field("s6"))
