@@ -170,7 +170,9 @@ def partition_skew(messages: DataFrame) -> DataFrame:
         .agg(
             F.sum("_n").alias("messages"),
             F.count_if(keyed).alias("keys"),
-            F.min_by("key", F.when(keyed, F.struct((-F.col("_n")).alias("n"), F.col("key").alias("k")))).alias("top_key"),
+            F.min_by("key", F.when(keyed, F.struct((-F.col("_n")).alias("n"), F.col("key").alias("k")))).alias(
+                "top_key"
+            ),
             F.max(F.when(keyed, F.col("_n"))).alias("top_key_messages"),
         )
         .withColumn("top_key_share", F.col("top_key_messages") / F.col("messages"))

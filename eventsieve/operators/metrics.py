@@ -45,7 +45,9 @@ def daily_country_counts(landed: DataFrame, run_date: str | dt.date) -> DataFram
     )
 
 
-def country_counts_by_day(landed: DataFrame, first: str | dt.date | None = None, last: str | dt.date | None = None) -> DataFrame:
+def country_counts_by_day(
+    landed: DataFrame, first: str | dt.date | None = None, last: str | dt.date | None = None
+) -> DataFrame:
     """(run_date, country, user_count) for every UTC day in [first, last] (open ends allowed)."""
     rows = landed.filter(F.col("created_at").isNotNull())
     if first is not None:

@@ -70,7 +70,9 @@ def normalize_users(responses: DataFrame, keep: tuple[str, ...] = ("response_id"
     )
 
 
-def split_complete(responses: DataFrame, keep: tuple[str, ...] = ("response_id", "fetched_at")) -> tuple[DataFrame, DataFrame]:
+def split_complete(
+    responses: DataFrame, keep: tuple[str, ...] = ("response_id", "fetched_at")
+) -> tuple[DataFrame, DataFrame]:
     """(records with all ten fields present, responses that cannot become an event).
 
     The second side holds the ``keep`` columns of every rejected response:

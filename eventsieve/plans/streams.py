@@ -22,7 +22,9 @@ from eventsieve.streaming.publish import read_responses_stream, run_publish_avai
 DEFAULT_AS_OF = "2026-09-29 00:00:00"
 
 
-def run_stream_ingest(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, runs: int = 1) -> IngestOutputs:
+def run_stream_ingest(
+    spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, runs: int = 1
+) -> IngestOutputs:
     """Run the streaming consumer over the topic ``runs`` times on one checkpoint."""
     registry.resolve_value_schema(tables.read_registry(spark, tables_dir))
     outputs = IngestOutputs(fresh_dir(spark, "stream-ingest"))

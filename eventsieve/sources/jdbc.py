@@ -67,7 +67,8 @@ def export_summary(
     The staging table is overwritten from the executors; the swap runs as SQL in
     the database through a single JDBC connection opened on the Spark driver.
     """
-    summary.select("run_date", "country", "user_count").write.mode("overwrite").jdbc(url, staging, properties=properties)
+    rows = summary.select("run_date", "country", "user_count")
+    rows.write.mode("overwrite").jdbc(url, staging, properties=properties)
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
     for key, value in properties.items():
@@ -81,7 +82,10 @@ def export_summary(
             "user_count BIGINT NOT NULL, PRIMARY KEY (run_date, country))"
         )
         stmt.executeUpdate(f"DELETE FROM {table} WHERE run_date IN (SELECT DISTINCT run_date FROM {staging})")
-        stmt.executeUpdate(f"INSERT INTO {table} (run_date, country, user_count) SELECT run_date, country, user_count FROM {staging}")
+        stmt.executeUpdate(
+            f"INSERT INTO {table} (run_date, country, user_count) "
+            f"SELECT run_date, country, user_count FROM {staging}"
+        )
         conn.commit()
     except Exception:
         conn.rollback()

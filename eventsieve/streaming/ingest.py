@@ -83,7 +83,9 @@ def start_ingest(
     return writer.start()
 
 
-def run_available_now(topic_stream: DataFrame, outputs: IngestOutputs, as_of: str | dt.datetime | None = None) -> None:
+def run_available_now(
+    topic_stream: DataFrame, outputs: IngestOutputs, as_of: str | dt.datetime | None = None
+) -> None:
     """One catch-up run: process everything available, then stop (checkpoint kept)."""
     query = start_ingest(topic_stream, outputs, as_of=as_of, available_now=True)
     query.awaitTermination()
