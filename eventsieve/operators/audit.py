@@ -5,7 +5,7 @@ Written to stay distributed at any size:
 * grouping by whole rows or (key, value) pairs relies on partial aggregation, so
   a hot key or a heavily replayed row is combined map-side before the shuffle;
 * ordering questions over time (gaps, hourly history) are first reduced to one
-  row per hour bucket, so the only ordered step works on a table whose size
+  row per time bucket, so the only ordered step works on a table whose size
   grows with the time span, never with the number of rows;
 * top-k uses Spark's distributed take-ordered, not a global sort.
 """
@@ -64,11 +64,12 @@ def duplicate_ids(landed: DataFrame) -> DataFrame:
     )
 
 
-def _hour_spans(landed: DataFrame) -> DataFrame:
-    """Earliest and latest created_at within each whole UTC hour that has rows."""
+def _bucket_spans(landed: DataFrame, width_us: int) -> DataFrame:
+    """Earliest and latest created_at within each ``width_us``-wide bucket that has rows."""
+    micros = F.unix_micros("created_at")
     return (
         landed.filter(F.col("created_at").isNotNull())
-        .groupBy(utc_hour_start("created_at").alias("hour"))
+        .groupBy((micros - F.pmod(micros, F.lit(width_us))).alias("bucket"))
         .agg(F.min("created_at").alias("first"), F.max("created_at").alias("last"))
     )
 
@@ -76,16 +77,19 @@ def _hour_spans(landed: DataFrame) -> DataFrame:
 def landing_gaps(landed: DataFrame, longer_than_ms: int = MILLIS_PER_HOUR) -> DataFrame:
     """Consecutive distinct created_at values more than ``longer_than_ms`` apart.
 
-    Two values in the same hour are less than an hour apart, so for gaps of an
-    hour or more only the step from one non-empty hour's last value to the next
-    non-empty hour's first value can qualify.
+    Rows are first reduced to buckets as wide as the threshold. Two values in
+    the same bucket are closer than the threshold, so only the step from one
+    non-empty bucket's last value to the next non-empty bucket's first value
+    can qualify; the single ordered pass runs over buckets, whose number is
+    bounded by the time span over the threshold, not by the rows.
     """
-    if longer_than_ms < MILLIS_PER_HOUR:
-        raise ValueError("gaps shorter than an hour need finer buckets")
-    ordered = Window.orderBy("hour")
+    if longer_than_ms <= 0:
+        raise ValueError("the threshold must be positive")
+    ordered = Window.orderBy("bucket")
     return (
-        _hour_spans(landed)
+        _bucket_spans(landed, longer_than_ms * 1000)
         .select("last", F.lead("first").over(ordered).alias("next_first"))
+        .filter(F.col("next_first").isNotNull())
         .filter(
             F.unix_micros(F.col("next_first")) - F.unix_micros(F.col("last")) > F.lit(longer_than_ms * 1000)
         )

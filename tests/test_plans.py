@@ -43,7 +43,7 @@ def test_topic_audits_combine_before_the_shuffle(spark, sf001):
     assert "TakeOrderedAndProject" in plan(topic.top_message_keys(spark, sf001))
 
 
-def test_gap_search_orders_hour_buckets_not_rows(spark, sf001):
+def test_gap_search_orders_time_buckets_not_rows(spark, sf001):
     text = plan(landed.landing_gaps(spark, sf001))
     single = text.index("Exchange SinglePartition")
     assert "partial_max" in text[single:]

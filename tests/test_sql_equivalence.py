@@ -4,7 +4,9 @@ import pytest
 
 import compare
 from datasets import table_dirs
+from eventsieve.operators import audit
 from eventsieve.plans import consumer, landed, producer, summary, topic
+from eventsieve.sources import tables
 
 CASES = [
     (topic.strip_message_headers, topic.STRIP_MESSAGE_HEADERS_SQL),
@@ -40,3 +42,10 @@ def test_matches_equivalent_sql(spark, tables_dir, job, sql):
     got = compare.spark_rows(job(spark, tables_dir))
     expected = compare.duck_rows(con, sql)
     assert got == expected, compare.diff(got, expected)
+
+
+def test_gap_threshold_below_an_hour(spark, sf001):
+    con = compare.duck_connection(sf001)
+    sql = landed.LANDING_GAPS_SQL.replace("3600000000", "600000000")
+    got = compare.spark_rows(audit.landing_gaps(tables.read_landed(spark, sf001), longer_than_ms=600_000))
+    assert got == compare.duck_rows(con, sql)
