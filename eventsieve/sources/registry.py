@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventsieve.schema import DEFAULT_VALUE_SUBJECT, STRING_FIELDS, TIMESTAMP_FIELDS
@@ -21,11 +21,10 @@ def latest_schema(registry: DataFrame, subject: str = DEFAULT_VALUE_SUBJECT) ->
 
     No row when the subject is absent. Subjects match exactly.
     """
-    newest = Window.partitionBy("subject").orderBy(F.desc("version"), F.desc("schema_id"))
     return (
         registry.filter(F.col("subject") == F.lit(subject))
-        .withColumn("_rank", F.row_number().over(newest))
-        .filter(F.col("_rank") == 1)
+        .orderBy(F.desc("version"), F.desc("schema_id"))
+        .limit(1)
         .select("schema_id", "version", "schema")
     )
 
