@@ -1,11 +1,10 @@
 """Continuously maintained counts over the message stream.
 
 All three keep Spark's state store per group and never drop late messages:
-there is no watermark by default, because the counts must include messages that
-arrive days after their creation time. Their state is one row per day and
-country, per hour, or a single row, so it grows with the time span covered,
-not with the number of messages. Pass ``allowed_lateness`` to bound the state
-when dropping older stragglers is acceptable.
+there is no watermark, because the counts must include messages that arrive
+days after their creation time. Their state is one row per day and country,
+per hour, or a single row, so it grows with the time span covered, not with
+the number of messages.
 
 Results are written from ``foreachBatch`` as a full snapshot per micro-batch
 (complete output mode) into the batch's own folder; the newest batch folder is
@@ -26,34 +25,24 @@ from eventsieve.operators import quality, wire
 from eventsieve.sources import sinks
 
 
-def _valid_events(
-    topic_stream: DataFrame, as_of: str | dt.datetime, allowed_lateness: str | None
-) -> tuple[DataFrame, list[quality.Rule]]:
+def _valid_events(topic_stream: DataFrame, as_of: str | dt.datetime) -> DataFrame:
     events = wire.decoded_events(topic_stream, fields=quality.RULE_FIELDS + ("created_at",))
-    if allowed_lateness:
-        events = events.withWatermark("created_at", allowed_lateness)
-    return events, quality.user_rules(instant_lit(as_of))
+    return quality.valid_only(events, quality.user_rules(instant_lit(as_of)))
 
 
-def daily_country_counts_stream(
-    topic_stream: DataFrame, as_of: str | dt.datetime, allowed_lateness: str | None = None
-) -> DataFrame:
+def daily_country_counts_stream(topic_stream: DataFrame, as_of: str | dt.datetime) -> DataFrame:
     """(run_date, country, user_count) of valid messages, kept up to date."""
-    events, rules = _valid_events(topic_stream, as_of, allowed_lateness)
     return (
-        quality.valid_only(events, rules)
+        _valid_events(topic_stream, as_of)
         .groupBy(utc_date("created_at").alias("run_date"), "country")
         .agg(F.count(F.lit(1)).alias("user_count"))
     )
 
 
-def hourly_valid_counts_stream(
-    topic_stream: DataFrame, as_of: str | dt.datetime, allowed_lateness: str | None = None
-) -> DataFrame:
-    """Valid messages per one-hour tumbling window of created_at."""
-    events, rules = _valid_events(topic_stream, as_of, allowed_lateness)
+def hourly_valid_counts_stream(topic_stream: DataFrame, as_of: str | dt.datetime) -> DataFrame:
+    """Valid messages per one-hour tumbling window of created_at (windows aligned to UTC hours)."""
     return (
-        quality.valid_only(events, rules)
+        _valid_events(topic_stream, as_of)
         .groupBy(F.window("created_at", "1 hour"))
         .agg(F.count(F.lit(1)).alias("users"))
         .select(
