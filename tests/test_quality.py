@@ -5,6 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from eventsieve.functions.timefmt import python_text
 from eventsieve.operators import quality
 from eventsieve.schema import EVENT_FIELDS
 
@@ -109,3 +110,16 @@ def test_dead_letter_envelopes_match_python_str(spark):
     values = {r["key"]: json.loads(r["value"]) for r in rows}
     assert values["None"]["original_record"]["created_at"] == "2024-01-01 00:00:07.120000"
     assert values[""]["original_record"]["created_at"] == "2024-01-01 00:00:07"
+
+
+def test_instant_text_matches_python_str_before_1970_and_with_microseconds(spark):
+    instants = [
+        dt.datetime(1969, 12, 31, 23, 59, 59, 500000, tzinfo=UTC),
+        dt.datetime(1969, 12, 31, 23, 59, 59, tzinfo=UTC),
+        dt.datetime(2026, 9, 28, 12, 0, 0, 1, tzinfo=UTC),
+        dt.datetime(1, 1, 1, 0, 0, 0, tzinfo=UTC),
+        dt.datetime(9999, 12, 31, 23, 59, 59, 999999, tzinfo=UTC),
+    ]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(instants)], "i int, t timestamp")
+    got = [r["s"] for r in df.select("i", python_text(F.col("t")).alias("s")).orderBy("i").collect()]
+    assert got == [str(t.replace(tzinfo=None)) for t in instants]
