@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventsieve.llm import chosen_path, mixture_tree, quality_ranker, secret_index, shard_shuffle, token_blocks
+from eventsieve.llm import chosen_path, mixture_tree, quality_ranker, secret_index, shard_shuffle, token_blocks, vector_graph
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -78,3 +78,9 @@ def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group all documents that share at least 85% of their five-word shingles, directly or through others."""
     found = chosen_path.near_duplicates(_table(spark, tables_dir, "documents"), percent=85)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def find_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count every embedding's neighbours of the same label at a cosine of 0.98 or more, and group them."""
+    found = vector_graph.near_vectors(_table(spark, tables_dir, "embeddings"), cosine=0.98)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
