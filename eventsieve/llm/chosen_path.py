@@ -240,7 +240,7 @@ def near_duplicates(
     sketched = stored(sketch_documents(docs, width), "document-sketches")
     same = ["n_shingles", "print_a", "print_b"]
     first = F.min(F.struct(F.col("doc_id").alias("id"), F.col("sketch")))
-    classes = sketched.where("n_shingles > 0").groupBy(*same).agg(first.alias("first")).select(*same, "first.*")
+    classes = sketched.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(first.alias("first")).select(*same, "first.*")
     classes = stored(classes, "distinct-sets")
 
     sketches = classes.select("id", "sketch")

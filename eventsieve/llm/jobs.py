@@ -7,7 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventsieve.llm import chosen_path, mixture_tree, quality_ranker, secret_index, shard_shuffle, token_blocks, vector_graph
+from eventsieve.llm import (
+    chosen_path,
+    mixture_tree,
+    quality_ranker,
+    repeat_spans,
+    secret_index,
+    shard_shuffle,
+    token_blocks,
+    vector_graph,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -84,3 +93,9 @@ def find_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count every embedding's neighbours of the same label at a cosine of 0.98 or more, and group them."""
     found = vector_graph.near_vectors(_table(spark, tables_dir, "embeddings"), cosine=0.98)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut every 100-byte string that the corpus has seen before out of all documents."""
+    cut = repeat_spans.remove_repeats(_table(spark, tables_dir, "documents"), length=100)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

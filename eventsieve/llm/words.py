@@ -13,7 +13,7 @@ import numpy as np
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 21
 
 
 def mix64(values: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -36,26 +36,43 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
-class WordHasher:
-    """Hashes the words of many texts at once; keeps its power tables between batches."""
+class RangeHasher:
+    """Hashes any ranges of a byte array in constant time each; keeps its power tables between arrays."""
 
     def __init__(self) -> None:
         self._up = self._down = np.ones(1, np.uint64)
 
+    def load(self, data: np.ndarray) -> None:
+        if len(data) > len(self._up):
+            self._up, self._down = _powers(_BASE, len(data)), _powers(_INVERSE, len(data))
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[data] * self._up[: len(data)], out=self._sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix64((self._sums[ends] - self._sums[starts]) * self._down[starts])
+
+    def runs(self, width: int) -> np.ndarray:
+        """The hash of every range of `width` bytes."""
+        sums = self._sums[width:] - self._sums[:-width]
+        return mix64(sums * self._down[: len(sums)])
+
+
+class WordHasher:
+    """Hashes the words of many texts at once."""
+
+    def __init__(self) -> None:
+        self._ranges = RangeHasher()
+
     def __call__(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The 64-bit hash of every word, and the word offsets of the texts (one more than there are texts)."""
         raw = [b"" if t is None else t.encode("utf-8", "surrogatepass").lower() for t in texts]
         data = np.frombuffer(b"\n".join([b"", *raw, b""]), np.uint8)
-        if len(data) > len(self._up):
-            self._up, self._down = _powers(_BASE, len(data)), _powers(_INVERSE, len(data))
+        self._ranges.load(data)
         blank = _BLANK[data]
         edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
         starts, ends = edges[::2], edges[1::2]
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * self._up[: len(data)], out=sums[1:])
-        hashes = mix64((sums[ends] - sums[starts]) * self._down[starts])
         text_starts = np.concatenate([[0], np.cumsum([len(r) + 1 for r in raw])]) + 1
-        return hashes, np.searchsorted(starts, text_starts)
+        return self._ranges(starts, ends), np.searchsorted(starts, text_starts)
 
 
 def batches_by_size(texts: Sequence[str | None], limit: int = _SLICE_BYTES) -> Iterator[slice]:
