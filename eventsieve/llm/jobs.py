@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventsieve.llm import (
     chosen_path,
+    latent_leaks,
     mixture_tree,
     quality_ranker,
     repeat_spans,
@@ -99,3 +100,8 @@ def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cut every 100-byte string that the corpus has seen before out of all documents."""
     cut = repeat_spans.remove_repeats(_table(spark, tables_dir, "documents"), length=100)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the documents that give benchmark items away, word for word or reworded."""
+    return latent_leaks.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
