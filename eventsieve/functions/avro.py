@@ -49,8 +49,8 @@ def varint_bytes(unsigned: Column, max_bytes: int = 10) -> Column:
     text; values of 2^56 and above add the remaining one or two bytes. All
     arithmetic is on longs, so the expression stays small and codegen-friendly.
     ``max_bytes`` may shorten the expression when the value is known to need
-    fewer bytes (a string's byte length needs at most 5, a Spark instant in
-    milliseconds at most 7).
+    fewer bytes (a string's byte length needs at most 5, any Spark instant in
+    milliseconds at most 8).
     """
     u = unsigned
     groups = min(max_bytes, 8)
@@ -88,7 +88,7 @@ def encode_string(s: Column) -> Column:
 
 def encode_instant(ts: Column) -> Column:
     """Avro timestamp-millis: zigzag varint of epoch milliseconds, floored."""
-    return varint_bytes(zigzag(F.unix_millis(ts)), max_bytes=7)
+    return varint_bytes(zigzag(F.unix_millis(ts)), max_bytes=8)
 
 
 def encode_value(schema_id: int | Column, fields: dict[str, Column] | None = None) -> Column:

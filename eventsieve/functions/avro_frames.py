@@ -34,9 +34,9 @@ REASONS: dict[int, str] = {
     7: "instant out of range",
 }
 
-# Range of instants a Spark timestamp can hold (0001-01-01 to 9999-12-31), in epoch milliseconds.
-MIN_MILLIS = -62_135_596_800_000
-MAX_MILLIS = 253_402_300_799_999
+# Epoch milliseconds that a Spark timestamp (64-bit microseconds) can hold.
+MAX_MILLIS = (2**63 - 1) // 1000
+MIN_MILLIS = -MAX_MILLIS
 
 
 def _read_varints(data, pos, end, ok):
@@ -87,7 +87,8 @@ def _utf8_rows(offsets, payload, ok):
     except pa.ArrowInvalid:
         good = ok.copy()
         blob = payload.tobytes()
-        for i in np.flatnonzero(ok):
+        high = np.concatenate([[0], np.cumsum(payload >= 0x80)])  # ASCII needs no closer look
+        for i in np.flatnonzero(ok & (high[offsets[1:]] > high[offsets[:-1]])):
             try:
                 blob[offsets[i] : offsets[i + 1]].decode("utf-8")
             except UnicodeDecodeError:

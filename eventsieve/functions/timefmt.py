@@ -98,6 +98,10 @@ def python_text(ts: Column) -> Column:
     ``yyyy-MM-dd HH:mm:ss.SSSSSS``, with the fraction left out when it is zero.
     NULL stays NULL.
     """
-    utc_wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    full = F.date_format(utc_wall, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return F.when(F.unix_micros(ts) % 1_000_000 == 0, F.substring(full, 1, 19)).otherwise(full)
+    micros = F.unix_micros(ts)
+    seconds = (micros.cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    # Counted from the epoch without a time zone, so no clock change of the session's zone comes in.
+    wall = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    whole = F.substring_index(wall.cast("string"), ".", 1)
+    fraction = F.pmod(micros, F.lit(1_000_000))
+    return F.when(fraction == 0, whole).otherwise(F.concat(whole, F.lit("."), F.lpad(fraction.cast("string"), 6, "0")))

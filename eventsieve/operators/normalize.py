@@ -1,8 +1,8 @@
 """From raw signup-API responses to complete, stamped user-created records.
 
 Each response body is JSON ``{"results": [result, ...], "info": {...}}``; only
-the first result is used. Parsing is declared with a nested schema, so a
-malformed, empty or NULL body simply yields no record and the job carries on.
+the first result is used, whatever the others look like. A malformed, empty or
+NULL body yields no record and the job carries on.
 """
 
 from __future__ import annotations
@@ -17,8 +17,21 @@ _FIRST = "_first_result"
 
 def first_result(body: Column) -> Column:
     """The first element of ``results`` as a struct; NULL when there is none."""
-    parsed = F.from_json(body, RAW_RESPONSE_SCHEMA)
-    return F.get(parsed["results"], 0)
+    # Inside an array, a second document or trailing text makes the body malformed instead of being ignored.
+    strict = {"allowSingleQuotes": "false"}
+    documents = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<struct<results: array<string>>>", strict)
+    first = F.get(F.when(F.size(documents) == 1, F.get(documents, F.lit(0)))["results"], F.lit(0))
+    return F.from_json(F.when(first.startswith("{"), first), RAW_RESPONSE_SCHEMA["results"].dataType.elementType, strict)
+
+
+_BASIC_DATE = r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})"
+_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}([.]\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?$"
+
+
+def iso_instant(text: Column) -> Column:
+    """An ISO-8601 date, with or without time and offset, as an instant; NULL for anything else."""
+    extended = F.regexp_replace(text, _BASIC_DATE, "$1-$2-$3T$4:$5:$6")
+    return F.try_to_timestamp(F.when(extended.rlike(_ISO_INSTANT), extended))
 
 
 def record_fields(result: Column) -> dict[str, Column]:
@@ -38,7 +51,7 @@ def record_fields(result: Column) -> dict[str, Column]:
         "post_code": result["location"]["postcode"],
         "phone": result["phone"],
         "picture_url": result["picture"]["medium"],
-        "registered_date": F.try_to_timestamp(result["registered"]["date"]),
+        "registered_date": iso_instant(result["registered"]["date"]),
     }
 
 

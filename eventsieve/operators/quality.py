@@ -64,8 +64,8 @@ def _fails(rule: Rule) -> Column:
 
 def error_list(rules: list[Rule]) -> Column:
     """Failed labels in rule order; an empty array when every rule passes."""
-    labelled = F.array(*(F.when(_fails(r), F.lit(r.label)) for r in rules))
-    return F.array_except(labelled, F.array(F.lit(None).cast("string")))
+    none = F.array().cast("array<string>")
+    return F.concat(*(F.when(_fails(r), F.array(F.lit(r.label))).otherwise(none) for r in rules))
 
 
 def any_failure(rules: list[Rule]) -> Column:

@@ -164,11 +164,15 @@ def process_batch(
     if counts["invalid"]:
         log.warning("batch %s: %s invalid rows dead-lettered", batch_id, counts["invalid"])
         invalid = spark.read.schema(CHECKED_SCHEMA).parquet(f"{batch_dir}/{OUTCOME}={INVALID}")
-        envelopes = quality.dead_letter_envelopes(invalid, batch_id)
-        if outputs.dead_letter_kafka:
+    else:
+        invalid = spark.createDataFrame([], CHECKED_SCHEMA)
+    envelopes = quality.dead_letter_envelopes(invalid, batch_id)
+    if outputs.dead_letter_kafka:
+        if counts["invalid"]:
             sinks.write_kafka(envelopes, outputs.dead_letter_kafka)
-        else:
-            sinks.write_batch(envelopes, outputs.dead_letters, batch_id)
+    elif counts["invalid"] or sinks.path_exists(spark, f"{outputs.dead_letters}/batch_id={int(batch_id)}"):
+        # A rerun without invalid rows replaces what an earlier attempt left.
+        sinks.write_batch(envelopes, outputs.dead_letters, batch_id)
     counts_row = spark.range(1).select(*(F.lit(counts[k]).cast("long").alias(k) for k in FLOW_SCHEMA.fieldNames()))
     sinks.write_batch(counts_row, outputs.flow, batch_id)
     return counts

@@ -44,8 +44,8 @@ def read_landed_jdbc(
 
 
 def append_landed_jdbc(valid: DataFrame, url: str, properties: dict[str, str], table: str = "created_users") -> None:
-    """Append valid rows; creates the table with VARCHAR text columns if it is missing."""
-    column_types = ", ".join(f"{name} VARCHAR(4000)" for name in STRING_FIELDS)
+    """Append valid rows; creates the table with unbounded text columns if it is missing."""
+    column_types = ", ".join(f"{name} TEXT" for name in STRING_FIELDS)
     (
         valid.select(*EVENT_FIELDS)
         .write.mode("append")
@@ -78,7 +78,7 @@ def export_summary(
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
         stmt.executeUpdate(
-            f"CREATE TABLE IF NOT EXISTS {table} (run_date DATE NOT NULL, country VARCHAR(255) NOT NULL, "
+            f"CREATE TABLE IF NOT EXISTS {table} (run_date DATE NOT NULL, country TEXT NOT NULL, "
             "user_count BIGINT NOT NULL, PRIMARY KEY (run_date, country))"
         )
         stmt.executeUpdate(f"DELETE FROM {table} WHERE run_date IN (SELECT DISTINCT run_date FROM {staging})")

@@ -33,9 +33,12 @@ def start_publish(
     checkpoint: str,
     available_now: bool = False,
     processing_time: str = "5 seconds",
+    kafka_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
+    """Publish every micro-batch to a folder, or to the broker that ``kafka_options`` name."""
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = publish(batch, schema_id, topic_dir, batch_id)
+        counts = publish(batch, schema_id, topic_dir, batch_id, kafka_options=kafka_options)
         log.info("publish batch %s: %s", batch_id, counts)
 
     writer = responses_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)

@@ -104,7 +104,7 @@ def failure(value: bytes | None) -> str:
                 return "truncated"
             fields.append(buf[pos : pos + n])
             pos += n
-        elif not -62_135_596_800_000 <= n <= 253_402_300_799_999:
+        elif not abs(n) <= 9_223_372_036_854_775:
             return "instant out of range"
     for f in fields:
         try:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 import plain_avro
 from eventsieve.functions import avro, avro_frames
-from eventsieve.operators import wire
+from eventsieve import schema
+from eventsieve.operators import quality, wire
 from eventsieve.schema import EVENT_FIELDS
 
 UTC = dt.timezone.utc
@@ -137,10 +138,10 @@ def test_arbitrary_bytes_never_fail_and_match_plain_decoder(spark, blobs):
 
 def test_varint_edges_match_plain_encoder(spark):
     longs = [0, 1, -1, 63, 64, -65, 127, 128, 8191, 8192, 2**20, 2**27, 2**34, 2**41, 2**48 - 1, -(2**48),
-             2**55, -(2**55), 2**62, -(2**62), 2**63 - 1, -(2**63), -62_135_596_800_000, 253_402_300_799_999]
-    instants = [v for v in longs if -62_135_596_800_000 <= v <= 253_402_300_799_999]
+             2**55, -(2**55), 2**62, -(2**62), 2**63 - 1, -(2**63), -62_135_596_800_000, 253_402_300_799_999, 9_223_372_036_854_775]
+    instants = [v for v in longs if abs(v) <= 9_223_372_036_854_775]
     lengths = [0, 1, 63, 64, 8191, 8192, 2**20, 2**27, 2**31 - 1]
-    cases = [(longs, 10), (instants, 7), (lengths, 5)]
+    cases = [(longs, 10), (instants, 8), (lengths, 5)]
     for values, cap in cases:
         df = spark.createDataFrame([(v,) for v in values], "n long")
         got = df.select("n", avro.varint_bytes(avro.zigzag(F.col("n")), max_bytes=cap).alias("b")).collect()
@@ -175,3 +176,14 @@ def test_decoder_handles_sliced_arrays_and_field_subsets():
         assert subset.field("ok").equals(fresh.field("ok"))
         assert subset.field("reason").equals(fresh.field("reason"))
         assert subset.field("s6").equals(fresh.field("s6"))
+
+
+def test_a_date_sent_in_microseconds_decodes_and_fails_its_rule(spark):
+    # An invented record whose producer wrote microseconds where milliseconds belong.
+    columns = {name: F.lit("x@example.org") for name in schema.STRING_FIELDS}
+    far = F.timestamp_millis(F.lit(1_184_000_000_000_000))
+    row = spark.range(1).select(*(c.alias(n) for n, c in columns.items()), far.alias("registered_date"), F.current_timestamp().alias("created_at"))
+    decoded = wire.decoded_events(wire.encode_messages(row, schema_id=3))
+    checked = quality.annotate(decoded, quality.user_rules("2026-09-29 00:00:00"))
+    got = checked.select(F.unix_millis("registered_date"), quality.ERRORS).collect()
+    assert [tuple(r) for r in got] == [(1_184_000_000_000_000, ["registered_date_in_future"])]

@@ -6,6 +6,7 @@ import json
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from datasets import table_dirs
 from plain_json import plain_record
@@ -106,3 +107,40 @@ def test_whole_table_matches_plain_json_reader(spark, tables_dir):
         ts = values[-1].astimezone(UTC) if values[-1] is not None else None
         got[(r["response_id"],) + values[:-1] + (ts,)] += 1
     assert got == expected
+
+
+def test_only_well_formed_bodies_count_and_only_their_first_result(spark):
+    """Invented bodies: what a strict JSON reader takes or refuses."""
+    good = '{"name": {"first": "Ann"}, "registered": {"date": "%s"}}'
+    one = '{"results": [' + good % "2007-07-09T05:51:59Z" + "%s]}"
+    bodies = {
+        one % "": True,
+        one % ', "zz"': True,
+        one % "" + "xyz": False,
+        one % "" + one % "": False,
+        one % "" + ", " + one % "": False,
+        (one % "").replace('"', "'"): False,
+        '{"results": ["zz"]}': False,
+        '{"results": []}': False,
+        "  " + one % "" + "\n": True,
+    }
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    parsed = normalize.parse_responses(rows, keep=("body",)).select("body", "has_record", "first_name").collect()
+    assert {r.body: r.has_record for r in parsed} == bodies
+    assert all((r.first_name == "Ann") == r.has_record for r in parsed)
+
+
+def test_dates_must_be_iso_instants(spark):
+    dates = {
+        "2007-07-09T05:51:59Z": 1183960319,
+        "20070709T055159Z": 1183960319,
+        "2007-07-09T07:51:59+02:00": 1183960319,
+        "2007-07-09": 1183939200,
+        "12:30": None,
+        "2007": None,
+        "2007-07-09T05:51:59 Europe/Paris": None,
+        "2007-13-09": None,
+    }
+    rows = spark.createDataFrame([(d,) for d in dates], "date string")
+    got = rows.select("date", F.unix_seconds(normalize.iso_instant(F.col("date"))).alias("at")).collect()
+    assert {r.date: r["at"] for r in got} == dates

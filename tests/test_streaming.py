@@ -125,3 +125,13 @@ def test_stream_publish_restart_publishes_each_response_once(spark, small):
     assert events.select("id").distinct().count() == batch["published"]
     rules = quality.user_rules(AS_OF)
     assert quality.valid_only(events, rules).count() <= batch["published"]
+
+
+def test_rerun_without_invalid_rows_leaves_no_dead_letters(spark, small, tmp_path):
+    outputs = consumer.IngestOutputs(str(tmp_path))
+    topic = tables.read_topic(spark, small)
+    first = consumer.process_batch(topic, 0, outputs, "2026-09-29 00:00:00")
+    assert first["invalid"] and consumer.read_dead_letters(spark, outputs).count() == first["invalid"]
+    clean = topic.where("value is null")
+    assert consumer.process_batch(clean, 0, outputs, "2026-09-29 00:00:00")["invalid"] == 0
+    assert consumer.read_dead_letters(spark, outputs).count() == 0
