@@ -47,7 +47,7 @@ class WordwiseEncoder:
     ids of its pieces joined. Pieces are remembered up to `memory` characters, then forgotten together.
     """
 
-    def __init__(self, tokenizer_file: str, memory: int = 4_000_000) -> None:
+    def __init__(self, tokenizer_file: str, memory: int = 12_000_000) -> None:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._memory, self._used = memory, 0
         self._known: dict[str, bytes] = {}
