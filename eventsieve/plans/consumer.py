@@ -7,7 +7,9 @@ from ``foreachBatch`` for every micro-batch, so both paths share one plan.
 
 Per batch it makes one decoding pass that writes every checked message once,
 partitioned by outcome (the flow counts are observed during that write): the
-valid part is the landed table and the undecodable part the quarantine. Then
+valid part, partitioned by day of creation, is landed and the undecodable part
+is the quarantine. With a tables folder as the consumer's root, every job that
+reads the landed events from that folder sees the new rows. Then
 it writes the dead-letter envelopes, built from the invalid part alone, and a
 one-row flow count. Each output goes to the batch's own folder with overwrite,
 so a replayed batch replaces its own files and never duplicates rows. An empty
@@ -32,15 +34,14 @@ from eventsieve.operators.quality import ERRORS
 from eventsieve.schema import EVENT_FIELDS, EVENT_SCHEMA, TOPIC_SCHEMA
 from eventsieve.session import fresh_dir
 from eventsieve.sources import registry, sinks, tables
+from eventsieve.sources.tables import CREATED_DAY, OUTCOME, VALID
 
 log = logging.getLogger(__name__)
 
 DEFAULT_AS_OF = "2026-09-29 00:00:00"
 RAW_COLUMNS = ("partition", "offset", "timestamp", "key", "value")
 
-# Outcome of a checked message, the partition column of a batch's staging folder.
-OUTCOME = "outcome"
-VALID = "valid"
+# Outcomes of a checked message besides a valid one.
 INVALID = "invalid"
 UNDECODABLE = "undecodable"
 
@@ -71,6 +72,8 @@ CHECKED_SCHEMA = T.StructType(
 class IngestOutputs:
     """Folders a consumer run writes, each holding one sub-folder per batch.
 
+    ``root`` may be the tables folder whose landed events the consumer adds to.
+
     ``batches`` holds every checked message once, partitioned by batch and
     outcome: the landed table is its ``outcome=valid`` part and the quarantine
     of undecodable messages its ``outcome=undecodable`` part. Dead letters and
@@ -84,7 +87,7 @@ class IngestOutputs:
 
     @property
     def batches(self) -> str:
-        return f"{self.root}/batches"
+        return f"{self.root.rstrip('/')}/{tables.BATCHES}"
 
     @property
     def dead_letters(self) -> str:
@@ -155,15 +158,15 @@ def process_batch(
         F.count_if(ok & ~clean).alias("invalid"),
     )
     batch_dir = f"{outputs.batches}/batch_id={int(batch_id)}"
-    checked.select(*CHECKED_SCHEMA.fieldNames(), OUTCOME).write.mode("overwrite").partitionBy(OUTCOME).parquet(
-        batch_dir
-    )
+    day = F.when(F.col(OUTCOME) == F.lit(VALID), utc_date("created_at")).alias(CREATED_DAY)
+    stored = checked.select(*CHECKED_SCHEMA.fieldNames(), OUTCOME, day)
+    stored.write.mode("overwrite").partitionBy(OUTCOME, CREATED_DAY).parquet(batch_dir)
     counts = {k: int(v or 0) for k, v in seen.get.items()}
     if counts["undecodable"]:
         log.error("batch %s: %s undecodable messages set aside", batch_id, counts["undecodable"])
     if counts["invalid"]:
         log.warning("batch %s: %s invalid rows dead-lettered", batch_id, counts["invalid"])
-        invalid = spark.read.schema(CHECKED_SCHEMA).parquet(f"{batch_dir}/{OUTCOME}={INVALID}")
+        invalid = spark.read.schema(CHECKED_SCHEMA).parquet(f"{batch_dir}/{OUTCOME}={INVALID}").drop(CREATED_DAY)
     else:
         invalid = spark.createDataFrame([], CHECKED_SCHEMA)
     envelopes = quality.dead_letter_envelopes(invalid, batch_id)
@@ -181,7 +184,8 @@ def process_batch(
 def _checked(spark: SparkSession, outputs: IngestOutputs, which: str) -> DataFrame:
     full = T.StructType(
         list(CHECKED_SCHEMA.fields)
-        + [T.StructField("batch_id", T.LongType()), T.StructField(OUTCOME, T.StringType())]
+        + [T.StructField("batch_id", T.LongType())]
+        + list(tables.BATCH_PARTITIONS.fields)
     )
     if not sinks.path_exists(spark, outputs.batches):
         return spark.createDataFrame([], full)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventsieve.functions.timefmt import utc_instant
 from eventsieve.operators import audit, metrics
 from eventsieve.sources import tables
 
@@ -22,8 +23,13 @@ _COLUMNS = (
 )
 
 
+def _recent_days(spark: SparkSession, tables_dir: str, as_of: str) -> DataFrame:
+    """Landed events from the day on in which the hour before `as_of` begins."""
+    return tables.read_landed(spark, tables_dir, (utc_instant(as_of) - metrics.ONE_HOUR).date())
+
+
 def users_in_last_hour(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return metrics.recent_rows(tables.read_landed(spark, tables_dir), as_of)
+    return metrics.recent_rows(_recent_days(spark, tables_dir, as_of), as_of)
 
 
 USERS_IN_LAST_HOUR_SQL = f"""
@@ -34,7 +40,7 @@ WHERE created_at > TIMESTAMPTZ '2026-09-28 12:00:00+00' - INTERVAL 1 HOUR
 
 def freshness_check_run(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The hourly health check: the one-row result, raising StaleDataError when unhealthy."""
-    check = metrics.freshness(tables.read_landed(spark, tables_dir), as_of)
+    check = metrics.freshness(_recent_days(spark, tables_dir, as_of), as_of)
     metrics.assert_fresh(check)
     return check
 
@@ -110,7 +116,7 @@ DEDUPE_CREATED_USERS_SQL = f"SELECT DISTINCT {_COLUMNS} FROM created_users"
 
 
 def users_created_on_day(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    return metrics.users_created_on_day(tables.read_landed(spark, tables_dir), run_date)
+    return metrics.users_created_on_day(tables.read_landed(spark, tables_dir, run_date, run_date), run_date)
 
 
 USERS_CREATED_ON_DAY_SQL = f"""
@@ -122,7 +128,7 @@ WHERE created_at >= TIMESTAMPTZ '2026-08-15 00:00:00+00' AND created_at < TIMEST
 def daily_country_counts_for_day(
     spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    return metrics.daily_country_counts(tables.read_landed(spark, tables_dir), run_date)
+    return metrics.daily_country_counts(tables.read_landed(spark, tables_dir, run_date, run_date), run_date)
 
 
 DAILY_COUNTRY_COUNTS_FOR_DAY_SQL = """
