@@ -14,12 +14,14 @@ folder and then apply their replacements there.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import logging
+import operator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventsieve.functions.timefmt import as_date, utc_date
+from eventsieve.functions.timefmt import MICROS_PER_DAY, as_date, day_bounds, utc_date
 from eventsieve.operators import audit, metrics, wire
 from eventsieve.session import fresh_dir
 from eventsieve.sources import sinks, tables
@@ -60,16 +62,36 @@ def backfill(
     sinks.replace_days(spark, counts, summary_root, _days(first, last))
 
 
+def _day_start(day: Column) -> Column:
+    """The instant at which a UTC day begins."""
+    return F.timestamp_micros(F.unix_date(day).cast("long") * F.lit(MICROS_PER_DAY))
+
+
+def _on_days(ts: str, days: list[dt.date]) -> Column:
+    """True for instants on any of the sorted UTC days: one plain range for each run of days, so it reaches the scan."""
+    runs: list[list[dt.date]] = []
+    for day in days:
+        if runs and day - runs[-1][1] == dt.timedelta(days=1):
+            runs[-1][1] = day
+        else:
+            runs.append([day, day])
+    ranges = [(F.col(ts) >= F.lit(day_bounds(a)[0])) & (F.col(ts) < F.lit(day_bounds(b)[1])) for a, b in runs]
+    return functools.reduce(operator.or_, ranges)
+
+
 def drift(landed: DataFrame, summary: DataFrame) -> DataFrame:
     """Summary rows that differ from a recount of their day.
 
-    Only days present in the summary are recounted; the landed table is
-    filtered to those days by a semi join against the (small) list of days.
+    Only days present in the summary are recounted: the scan of the landed
+    table is bounded by the summary's first and last day, and a semi join
+    against the (small) list of days leaves out those between.
     Output: run_date, country, stored_count, actual_count (NULL when absent).
     """
     days = summary.select("run_date").distinct()
+    first = summary.select(_day_start(F.min("run_date"))).scalar()
+    end = summary.select(_day_start(F.date_add(F.max("run_date"), 1))).scalar()
     actual = (
-        metrics.country_counts_by_day(landed)
+        metrics.country_counts_by_day(landed.filter((F.col("created_at") >= first) & (F.col("created_at") < end)))
         .join(days, "run_date", "left_semi")
         .withColumnRenamed("user_count", "actual_count")
     )
@@ -92,7 +114,7 @@ def repair(spark: SparkSession, landed: DataFrame, summary_root: str) -> list[dt
     stored = sinks.read_summary_table(spark, summary_root)
     drifted = sorted(r["run_date"] for r in drift(landed, stored).select("run_date").distinct().collect())
     if drifted:
-        counts = metrics.country_counts_by_day(landed, drifted[0], drifted[-1])
+        counts = metrics.country_counts_by_day(landed.filter(_on_days("created_at", drifted)))
         sinks.replace_days(spark, counts, summary_root, drifted)
     return drifted
 
@@ -121,7 +143,7 @@ FROM daily_country_counts WHERE run_date = DATE '2026-08-15'
 def daily_summary_run(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """The summary table after the daily run for ``run_date``."""
     root = _seeded_summary(spark, tables_dir)
-    run_daily_summary(spark, tables.read_landed(spark, tables_dir), root, run_date)
+    run_daily_summary(spark, tables.read_landed(spark, tables_dir, run_date, run_date), root, run_date)
     return sinks.read_summary_table(spark, root)
 
 
@@ -145,7 +167,7 @@ def backfill_daily_country_counts(
     end: str = DEFAULT_BACKFILL_END,
 ) -> DataFrame:
     root = _seeded_summary(spark, tables_dir)
-    backfill(spark, tables.read_landed(spark, tables_dir), root, start, end)
+    backfill(spark, tables.read_landed(spark, tables_dir, start, end), root, start, end)
     return sinks.read_summary_table(spark, root)
 
 
