@@ -82,8 +82,8 @@ def _on_days(ts: str, days: list[dt.date]) -> Column:
 def drift(landed: DataFrame, summary: DataFrame) -> DataFrame:
     """Summary rows that differ from a recount of their day.
 
-    Only days present in the summary are recounted: the scan of the landed
-    table is bounded by the summary's first and last day, and a semi join
+    Only days present in the summary are recounted: landed events are
+    filtered to the summary's first to last day, and a semi join
     against the (small) list of days leaves out those between.
     Output: run_date, country, stored_count, actual_count (NULL when absent).
     """
