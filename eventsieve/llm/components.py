@@ -2,40 +2,49 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventsieve.llm.storage import stored
 
 
+def _hang_larger(edges: DataFrame) -> DataFrame:
+    """Every id hands its larger neighbours over to the smallest id it knows, itself included."""
+    both = edges.union(edges.select("to", "id")).toDF("to", "other")
+    least = stored(both.groupBy("to").agg(F.min("other").alias("least")), "graph-least")
+    return edges.join(least, "to").select("id", F.least("to", "least").alias("to")).distinct()
+
+
+def _hang_smaller(edges: DataFrame) -> DataFrame:
+    """Every id hands itself and its smaller neighbours over to the smallest of them."""
+    least = stored(edges.groupBy("id").agg(F.min("to").alias("least")), "graph-least")
+    moved = edges.join(least, "id").where("to != least").select("to", "least")
+    return least.union(moved).toDF("id", "to").distinct()
+
+
+def _mark(edges: DataFrame) -> tuple:
+    """Number of links and the sum of their hashes: equal for equal sets of links."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("id", "to").cast("decimal(20,0)"))).first())
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """From undirected links (`a`, `b`): every linked id with its `component`, the smallest id it is connected to.
 
-    Each round points every id to the neighbour (or itself) that comes first in a fresh random order and merges the
-    ids that point to the same one. That shrinks any graph, long chains and hubs included, by a constant factor in
-    expectation. Every round's tables are written, so a lost executor costs no earlier round.
+    Links run from the larger id to the smaller one. Two steps alternate until nothing moves: hanging larger
+    neighbours, then smaller ones, on the smallest id known. What is left are stars around the smallest ids. A hub or
+    a dense group takes a few rounds whatever its size; a long chain takes more as it grows, but far fewer than it has
+    links. The smallest ids are written before they are joined, so that Spark can split the join at a hub. So are the
+    links of every round, so a lost executor costs no earlier round.
     """
-    ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    ends = [F.greatest("a", "b").alias("id"), F.least("a", "b").alias("to")]
     edges = stored(links.where("a != b").select(*ends).distinct(), "graph-links")
-    merged = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("root", F.col("id"))
-    for step in count():
-        if edges.isEmpty():
-            break
-        both = edges.union(edges.select("b", "a")).toDF("id", "other")
-        first = F.min(F.struct(F.xxhash64(F.lit(step), "other").alias("turn"), F.col("other")))
-        itself = F.struct(F.xxhash64(F.lit(step), "id").alias("turn"), F.col("id").alias("other"))
-        chosen = both.groupBy("id").agg(first.alias("first")).select("id", F.least("first", itself).other.alias("to"))
-        chosen = stored(chosen, "graph-merges")
-        left, right = chosen.toDF("a", "new_a"), chosen.toDF("b", "new_b")
-        moved = edges.join(left, "a").join(right, "b").where("new_a != new_b")
-        ends = [F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")]
-        edges = stored(moved.select(*ends).distinct(), "graph-links")
-        merged = merged.join(chosen.toDF("root", "to"), "root", "left").select("id", F.coalesce("to", "root").alias("root"))
-    merged = stored(merged, "graph-roots")
-    smallest = merged.groupBy("root").agg(F.min("id").alias("component"))
-    return merged.join(smallest, "root").select("id", "component")
+    before, now = None, _mark(edges)
+    while now[0] and now != before:
+        larger = stored(_hang_larger(edges), "graph-links")
+        edges = stored(_hang_smaller(larger), "graph-links")
+        before, now = now, _mark(edges)
+    roots = edges.select("to", "to").distinct()
+    return edges.union(roots).toDF("id", "component")
 
 
 class Forest:
