@@ -22,27 +22,26 @@ def _hang_smaller(edges: DataFrame) -> DataFrame:
     return least.union(moved).toDF("id", "to").distinct()
 
 
-def _mark(edges: DataFrame) -> tuple:
-    """Number of links and the sum of their hashes: equal for equal sets of links."""
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("id", "to").cast("decimal(20,0)"))).first())
+def _unsettled(edges: DataFrame) -> DataFrame:
+    """Ids that hang on two others, or on one while others hang on them."""
+    ends = edges.selectExpr("id", "1 as above", "0 as below").union(edges.selectExpr("to", "0", "1"))
+    return ends.groupBy("id").agg(F.sum("above").alias("above"), F.max("below").alias("below")).where("above + below > 1")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From undirected links (`a`, `b`): every linked id with its `component`, the smallest id it is connected to.
 
-    Links run from the larger id to the smaller one. Two steps alternate until nothing moves: hanging larger
-    neighbours, then smaller ones, on the smallest id known. What is left are stars around the smallest ids. A hub or
-    a dense group takes a few rounds whatever its size; a long chain takes more as it grows, but far fewer than it has
-    links. The smallest ids are written before they are joined, so that Spark can split the join at a hub. So are the
-    links of every round, so a lost executor costs no earlier round.
+    Links run from the larger id to the smaller one. Two steps alternate until only stars around the smallest ids are
+    left: hanging larger neighbours, then smaller ones, on the smallest id known. A hub or a dense group takes a few
+    rounds whatever its size; a long chain takes more as it grows, but far fewer than it has links. The smallest ids are
+    written before they are joined, so that Spark can split the join at a hub. So are the links of every round, so a
+    lost executor costs no earlier round.
     """
     ends = [F.greatest("a", "b").alias("id"), F.least("a", "b").alias("to")]
     edges = stored(links.where("a != b").select(*ends).distinct(), "graph-links")
-    before, now = None, _mark(edges)
-    while now[0] and now != before:
+    while not _unsettled(edges).isEmpty():
         larger = stored(_hang_larger(edges), "graph-links")
         edges = stored(_hang_smaller(larger), "graph-links")
-        before, now = now, _mark(edges)
     roots = edges.select("to", "to").distinct()
     return edges.union(roots).toDF("id", "component")
 
