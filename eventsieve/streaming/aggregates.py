@@ -65,7 +65,8 @@ def start_snapshots(
     """Write the full aggregate after every micro-batch to ``root/batch_id=<n>``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch.coalesce(1), root, batch_id)
+        # Shuffled into one small file: coalescing instead would have a single task merge the state of all groups.
+        sinks.write_batch(batch.repartition(1), root, batch_id)
 
     writer = (
         aggregate.writeStream.outputMode("complete")

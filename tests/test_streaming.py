@@ -56,8 +56,10 @@ def test_stream_aggregates_match_batch(spark, sf001):
     daily = valid.groupBy(utc_date("created_at").alias("run_date"), "country").agg(F.count(F.lit(1)).alias("user_count"))
     assert bag(streams.stream_daily_country_counts(spark, sf001)) == bag(daily)
     hourly = streams.stream_hourly_valid_counts(spark, sf001)
-    assert hourly.agg(F.sum("users")).first()[0] == valid.count()
-    assert hourly.filter(F.unix_micros("window_start") % 3_600_000_000 != 0).count() == 0
+    hour = 3_600_000_000
+    per_hour = collections.Counter(r[0] // hour for r in valid.select(F.unix_micros("created_at")).collect())
+    windows = hourly.select(F.unix_micros("window_start"), F.unix_micros("window_end"), "users")
+    assert bag(windows) == collections.Counter((h * hour, (h + 1) * hour, n) for h, n in per_hour.items())
     assert bag(streams.stream_rule_violation_counts(spark, sf001)) == bag(consumer.rule_violation_counts(spark, sf001))
 
 
