@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,3 +63,18 @@ class Forest:
         a, b = self.root(i), self.root(j)
         self._parent[max(a, b)] = min(a, b)
         return a != b
+
+    def roots(self) -> np.ndarray:
+        return np.array([self.root(i) for i in range(len(self._parent))], np.int64)
+
+    def join_all(self, a: np.ndarray, b: np.ndarray) -> None:
+        """Connect many pairs. Each round joins every member with one it is still apart from, so few rounds are needed."""
+        while len(a):
+            roots = self.roots()
+            apart = roots[a] != roots[b]
+            a, b = a[apart], b[apart]
+            for these, those in ((a, b), (b, a)):
+                other = np.full(len(roots), -1)
+                other[these] = those
+                for i in np.flatnonzero(other >= 0).tolist():
+                    self.join(i, int(other[i]))

@@ -9,6 +9,10 @@ directions. A vector's adjacency lists from all its shards are joined. The searc
 walks greedily towards the query, and once it is near enough keeps expanding everything in range. Each shard audits
 its recall against an exhaustive comparison of some queries; where it is too low, the search is repeated with a wider
 beam, and at last exhaustively. Every link is verified in double precision.
+
+In a tight cluster every vector visits every shard. A shard of too many rows is therefore dealt into parts by a hash of
+the id: its own vectors get a graph for each part, and every part of all its vectors searches each of them in a group of
+its own. Where much of a shard is near each query, all its vectors are compared, as a walk would reach them anyway.
 """
 
 from __future__ import annotations
@@ -17,19 +21,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventsieve.llm.components import Forest, connected_components
 from eventsieve.llm.storage import stored
 
 SHARD_ROWS = 2_000
+PART_ROWS = 4_000  # of a shard that one task compares with each other
 SAMPLE_ROWS = 100_000  # vectors that the centres are fitted on, over all labels
 DEGREE = 16
 CANDIDATES = 48
 BEAM = 24
 AUDITED = 64
 LEAST_RECALL = 0.99
+CROWDED = 0.05  # of a shard's vectors near a query, from which on a walk costs more than comparing all
 
 _KEY = ["label", "length"]
 
@@ -90,22 +96,29 @@ def prune_neighbours(likeness: np.ndarray, degree: int, candidates: int, slack:
     return out
 
 
+def _passing(least: float) -> float:
+    """Likeness at 1.5 times the distance that `least` stands for."""
+    return 1 - 2.25 * (1 - least)
+
+
 def range_search(
-    own: np.ndarray, vectors: np.ndarray, graph: np.ndarray, start: int, least: float, beam: int
+    queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, graph: np.ndarray, start: int, least: float, beam: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, vector) of likeness `least` or more that a walk over the graph reaches; `own` numbers the queries.
+    """Pairs (query, vector) of likeness `least` or more that a walk over the graph reaches.
+
+    `own` says which of the vectors each query is, -1 if it is none of them.
 
     The expansion starts from what the walk found and from the query's own place. It also passes through vectors up to
     1.5 times as far away, behind which others in range may lie.
     """
-    queries, n, passing = vectors[own], len(own), 1 - 2.25 * (1 - least)
+    n, passing = len(own), _passing(least)
     every = np.arange(n)
     seen = np.zeros((n, len(vectors) + 1), bool)  # the last column stands for missing neighbours
     seen[:, -1] = seen[:, start] = True
     held = np.full((n, beam), -1)
     score, open_ = np.full((n, beam), -np.inf), np.zeros((n, beam), bool)
     held[:, 0], score[:, 0], open_[:, 0] = start, queries @ vectors[start], True
-    elsewhere = own != start
+    elsewhere = (own != start) & (own >= 0)
     seen[elsewhere, own[elsewhere]] = True
     hits = [(every, np.full(n, start), score[:, 0].copy()), (every[elsewhere], own[elsewhere], np.ones(elsewhere.sum()))]
 
@@ -148,28 +161,34 @@ def range_search(
     return query[like >= least], node[like >= least]
 
 
-def _search_shard(vectors: np.ndarray, home: np.ndarray, graph: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All links from any vector of the shard to those at home in it, in blocks of queries."""
+def _search_shard(
+    queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, home: np.ndarray, graph: np.ndarray, least: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All links from any query to the vectors at home in the shard, in blocks of queries."""
     medoid = int((vectors @ vectors.mean(axis=0)).argmax())
-    audited = np.random.default_rng(len(vectors)).choice(len(vectors), min(AUDITED, len(vectors)), replace=False)
-    true = (vectors[audited] @ vectors.T >= least).sum()
+    audited = np.random.default_rng(len(queries)).choice(len(queries), min(AUDITED, len(queries)), replace=False)
+    likeness = queries[audited] @ vectors.T
+    true = (likeness >= least).sum()
+    crowded = len(vectors) > AUDITED and (likeness >= _passing(least)).mean() > CROWDED
     beam = BEAM
-    while beam <= 4 * BEAM:
-        found = range_search(audited, vectors, graph, medoid, least, beam)
+    while beam <= 4 * BEAM and not crowded:
+        found = range_search(queries[audited], own[audited], vectors, graph, medoid, least, beam)
         if len(found[0]) >= LEAST_RECALL * true:
             break
         beam *= 2
-    for begin in range(0, len(vectors), 1000):
-        block = np.arange(begin, min(begin + 1000, len(vectors)))
-        if beam <= 4 * BEAM:
-            query, node = range_search(block, vectors, graph, medoid, least, beam)
+    for begin in range(0, len(queries), 1000):
+        block = slice(begin, begin + 1000)
+        if beam <= 4 * BEAM and not crowded:
+            query, node = range_search(queries[block], own[block], vectors, graph, medoid, least, beam)
         else:
-            query, node = np.nonzero(vectors[block] @ vectors.T >= least)
-        right = home[node] & (query + begin != node)
+            query, node = np.nonzero(queries[block] @ vectors.T >= least)
+        right = home[node] & (own[block][query] != node)
         yield query[right] + begin, node[right]
 
 
-def near_vectors(table: DataFrame, cosine: float = 0.98, shard_rows: int = SHARD_ROWS) -> DataFrame:
+def near_vectors(
+    table: DataFrame, cosine: float = 0.98, shard_rows: int = SHARD_ROWS, part_rows: int = PART_ROWS
+) -> DataFrame:
     """Per row of `table` (`vec_id`, `embedding`, `label`): `vec_id`, `n_links`, `component_id`.
 
     `n_links` counts the other vectors of the same label and length whose cosine is `cosine` or more; `component_id`
@@ -207,20 +226,40 @@ def near_vectors(table: DataFrame, cosine: float = 0.98, shard_rows: int = SHARD
 
     def assign(vectors: pd.DataFrame, of: pd.DataFrame) -> pd.DataFrame:
         if not len(vectors):
-            return pd.DataFrame(columns=[*_KEY, "shard", "home", "id", "copies", "embedding"], dtype=object)
+            return pd.DataFrame(columns=[*_KEY, "id", "copies", "own", "visits", "embedding"], dtype=object)
         unit = _unit(vectors["embedding"])
         row, shard, home = shards_of(unit, of["centres"].iloc[0].reshape(-1, unit.shape[1]), reach)
-        out = vectors.iloc[row][[*_KEY, "id", "copies"]].assign(shard=shard, home=home)
-        return out.assign(embedding=list(unit[row]))[[*_KEY, "shard", "home", "id", "copies", "embedding"]]
+        visits = np.split(shard, np.searchsorted(row, np.arange(1, len(unit))))
+        return vectors[[*_KEY, "id", "copies"]].assign(own=shard[home], visits=visits, embedding=list(unit))
 
     # A label's vectors meet its centres in parts, so that a large label is no single task.
     parts = F.ceil(F.col("n") / 5_000).cast("int")
     dealt = distinct.join(labels, _KEY).withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int")).drop("n")
     copied = fitted.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).select(*_KEY, "part", "centres")
     keys = [*_KEY, "part"]
-    types = f"label {label_type}, length int, shard int, home boolean, id long, copies long, embedding array<double>"
-    shards = dealt.groupBy(*keys).cogroup(copied.groupBy(*keys)).applyInPandas(assign, types)
-    shards = stored(shards, "vector-shards")
+    types = f"label {label_type}, length int, id long, copies long, own int, visits array<int>, embedding array<double>"
+    placed = dealt.groupBy(*keys).cogroup(copied.groupBy(*keys)).applyInPandas(assign, types)
+    placed = stored(placed, "vector-shards")
+
+    one_shard = [*_KEY, "shard"]
+    visits = placed.select(*_KEY, F.explode("visits").alias("shard"), "own")
+    sizes = visits.groupBy(*one_shard).agg(F.count("*").alias("n"), F.count_if(F.col("shard") == F.col("own")).alias("n_home"))
+    split = F.col("n") > part_rows
+
+    def n_parts(rows: str) -> Column:
+        return F.when(split, F.greatest(F.ceil(F.col(rows) / part_rows), F.lit(1))).otherwise(1).cast("int")
+
+    sizes = sizes.select(*one_shard, split.alias("split"), n_parts("n").alias("askers"), n_parts("n_home").alias("graphs"))
+    sizes = stored(sizes, "shard-sizes")  # one row for each shard
+
+    def in_shards(vectors: DataFrame) -> DataFrame:
+        """Every vector in each shard it visits, with the part that it asks in and the graph that it may stand in."""
+        vectors = vectors.withColumn("shard", F.explode("visits")).withColumn("home", F.col("shard") == F.col("own"))
+        vectors = vectors.join(F.broadcast(sizes), one_shard).drop("visits", "own")
+        return vectors.withColumns({
+            "asker": F.pmod(F.xxhash64("id"), "askers").cast("int"),
+            "graph": F.pmod(F.xxhash64(F.lit(2), "id"), "graphs").cast("int"),
+        })
 
     def build(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("id")
@@ -234,30 +273,49 @@ def near_vectors(table: DataFrame, cosine: float = 0.98, shard_rows: int = SHARD
                 lists[j].append(i)
         return pd.DataFrame({"id": ids, "near": [ids[row] for row in lists]})
 
-    one_shard = [*_KEY, "shard"]
-    lists = shards.select(*one_shard, "id", "embedding").groupBy(*one_shard).applyInPandas(build, "id long, near array<long>")
+    standing = in_shards(placed.drop("copies")).where("home or not split").select(*one_shard, "graph", "id", "embedding")
+    lists = standing.groupBy(*one_shard, "graph").applyInPandas(build, "id long, near array<long>")
     graph = lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
 
     def search(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("id")
-        unit, ids = np.array(part["embedding"].tolist()), part["id"].to_numpy()
-        copies, home = part["copies"].to_numpy(), part["home"].to_numpy()
-        lengths = part["near"].map(len).to_numpy()
-        near = np.concatenate(part["near"].tolist()).astype(np.int64) if lengths.sum() else np.zeros(0, np.int64)
+        told, asking = part[part["told"]], part[part["asks"]]
+        if not len(told) or not len(asking):
+            return pd.DataFrame({"id": part["id"], "linked": part["id"], "n": 0})
+        unit, ids = np.array(told["embedding"].tolist()), told["id"].to_numpy()
+        copies, home = told["copies"].to_numpy(), told["home"].to_numpy()
+        lengths = told["near"].map(len).to_numpy()
+        near = np.concatenate(told["near"].tolist()).astype(np.int64) if lengths.sum() else np.zeros(0, np.int64)
         at = np.minimum(np.searchsorted(ids, near), len(ids) - 1)
         edges = np.full((len(ids), max(int(lengths.max()), 1)), -1)
         here = ids[at] == near  # a list also names vectors of other shards
         row = np.repeat(np.arange(len(ids)), lengths)[here]
         edges[row, np.arange(len(row)) - np.searchsorted(row, row)] = at[here]
-        forest, n_links = Forest(len(ids)), np.zeros(len(ids), np.int64)
-        for query, node in _search_shard(unit, home, edges, cosine):
-            np.add.at(n_links, query, copies[node])
-            for i, j in zip(query.tolist(), node.tolist(), strict=True):
-                forest.join(i, j)
-        roots = np.array([forest.root(i) for i in range(len(ids))])
-        return pd.DataFrame({"id": ids, "linked": ids[roots], "n": n_links})
-
-    found = shards.join(graph, "id").groupBy(*one_shard).applyInPandas(search, "id long, linked long, n long")
+
+        queries, askers = np.array(asking["embedding"].tolist()), asking["id"].to_numpy()
+        own = np.minimum(np.searchsorted(ids, askers), len(ids) - 1)
+        own = np.where(ids[own] == askers, own, -1)
+        every = np.union1d(ids, askers)
+        of_node, of_query = np.searchsorted(every, ids), np.searchsorted(every, askers)
+        forest, n_links = Forest(len(every)), np.zeros(len(every), np.int64)
+        for query, node in _search_shard(queries, own, unit, home, edges, cosine):
+            np.add.at(n_links, of_query[query], copies[node])
+            forest.join_all(of_query[query], of_node[node])
+        return pd.DataFrame({"id": every, "linked": every[forest.roots()], "n": n_links})
+
+    # In a shard of several parts, a vector asks every graph, and one at home is told of to every part.
+    asks = F.transform(
+        F.sequence(F.lit(0), F.col("graphs") - 1),
+        lambda g: F.struct(F.col("asker").alias("asker"), g.alias("graph"), F.lit(True).alias("asks"), (~F.col("split")).alias("told")),
+    )
+    told = F.transform(
+        F.sequence(F.lit(0), F.col("askers") - 1),
+        lambda a: F.struct(a.alias("asker"), F.col("graph").alias("graph"), F.lit(False).alias("asks"), F.lit(True).alias("told")),
+    )
+    meetings = F.when(F.col("split") & F.col("home"), F.concat(asks, told)).otherwise(asks)
+    met = in_shards(placed.join(graph, "id")).withColumn("meeting", F.explode(meetings))
+    met = met.select(*one_shard, "meeting.*", "home", "id", "copies", "embedding", F.when(F.col("meeting.told"), F.col("near")).alias("near"))
+    found = met.groupBy(*one_shard, "asker", "graph").applyInPandas(search, "id long, linked long, n long")
     found = stored(found, "vector-links")
     joined = connected_components(found.select(F.col("id").alias("a"), F.col("linked").alias("b")))
     counts = found.groupBy("id").agg(F.sum("n").alias("n")).join(joined, "id", "left")
