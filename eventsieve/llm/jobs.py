@@ -50,12 +50,12 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of every document a weighted mix of the sources takes, repeats counted."""
+    """How many words of every document a weighted mix of the sources takes, repeats counted, and each copy's shard."""
     placed = mixture_tree.place_documents(
         _table(spark, tables_dir, "documents"), mixture_tree.word_count(F.col("text"))
     )
     taken = (F.col("size") * F.size("places")).alias("taken")
-    return placed.select("row.doc_id", "size", "source_size", "target", taken)
+    return placed.select("row.doc_id", "size", "source_size", "target", taken, "places")
 
 
 def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

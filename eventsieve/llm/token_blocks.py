@@ -1,6 +1,6 @@
 """Token ids of a corpus as packed binary blocks in a Parquet dataset.
 
-Documents are tokenised in ascending id order and their ids written as *segments*: one row holds the ids of some
+Documents are tokenised in ascending id order, or in one that the caller gives, and their ids written as *segments*: one row holds the ids of some
 whole consecutive documents. Inside a segment the ids form blocks of 128, each in patched frame-of-reference form:
 
 * the block's smallest id is subtracted;
@@ -15,14 +15,14 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -154,11 +154,13 @@ def unpack_ids(blocks: bytes, block_starts: bytes, first: int, count: int) -> np
     return (over + smallest[:, None]).ravel()[skip : skip + count].astype(np.uint32)
 
 
-def write_token_blocks(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
-    """Encode all texts and write their segments, in ascending `doc_id` order, to a new folder.
+def write_token_blocks(
+    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, order: Sequence[Column] = ()
+) -> None:
+    """Encode all texts and write their segments, sorted by `order` or else by `doc_id`, to a new folder.
 
-    Each document's ids end with `end_id`; a null or empty text has only that. A null `doc_id` comes first; rows with
-    the same id follow each other, ordered by text. Other columns are ignored. An empty table writes no segment.
+    Each document's ids end with `end_id`; a null or empty text has only that. Without `order`, a null `doc_id` comes
+    first and rows with the same id follow each other, ordered by text. Other columns are ignored. An empty table writes no segment.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,8 +194,12 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_file: str, end_id:
     longs = pa.list_(pa.int64())
     types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), longs, longs]
     names = [field.split()[0] for field in SEGMENTS.split(", ")]
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    sorting = [column.alias(f"order_{i}") for i, column in enumerate(order)]
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"), *sorting)
+    if order:
+        ordered = rows.repartitionByRange(*rows.columns[2:]).sortWithinPartitions(*rows.columns[2:]).select("doc_id", "text")
+    else:
+        ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(encode, SEGMENTS).write.parquet(path)
 
 
@@ -230,8 +236,8 @@ def document_digests(segments: DataFrame) -> DataFrame:
     return used.mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def encode_corpus(docs: DataFrame, tokenizer_file: str, end_id: int = 2) -> DataFrame:
+def encode_corpus(docs: DataFrame, tokenizer_file: str, end_id: int = 2, order: Sequence[Column] = ()) -> DataFrame:
     """Write the corpus as token blocks to a new shared folder, read it back and return each document's digest."""
     path = fresh_dir(docs.sparkSession, "token-blocks")
-    write_token_blocks(docs, path, tokenizer_file, end_id)
+    write_token_blocks(docs, path, tokenizer_file, end_id, order)
     return document_digests(read_token_blocks(docs.sparkSession, path))
