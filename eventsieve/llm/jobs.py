@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventsieve.llm import (
     chosen_path,
     latent_leaks,
     mixture_tree,
+    phrase_stripes,
     quality_ranker,
     repeat_spans,
     secret_index,
     shard_shuffle,
+    text_divergence,
     token_blocks,
+    turn_repair,
     vector_graph,
 )
 
@@ -105,3 +108,37 @@ def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the documents that give benchmark items away, word for word or reworded."""
     return latent_leaks.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language, among phrases that occur 30 times or more."""
+    return phrase_stripes.collocations(_table(spark, tables_dir, "documents"), least=30, top=2000)
+
+
+def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count words, symbols and repeats of every document, and reject those that are unlike their language."""
+    return text_divergence.judge_texts(_table(spark, tables_dir, "documents"))
+
+
+def audit_repairs(conversations: DataFrame, turns: DataFrame) -> DataFrame:
+    """What is wrong with the turns of each of the given conversations, and how they are repaired.
+
+    Returns one row for each `conv_id` of `conversations`: missing turn numbers (`gaps`), turns by first fault, neighbours
+    whose roles do not follow each other (`illegal`), the repair's cost, its edits and a checksum of the repaired turns.
+    """
+    repaired = turn_repair.repair_conversations(turns)
+    given = repaired.where("nth = 0").withColumn("initial", F.substring("role", 1, 1))
+    pair = F.concat(F.lag("initial").over(Window.partitionBy("conv_id").orderBy("place")), "initial")
+    faults = [F.count_if(F.col("fault") == f).alias(f) for f in ("blank", "duplicate", "truncated")]
+    gaps = F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")
+    counts = given.withColumn("pair", pair).groupBy("conv_id").agg(
+        F.coalesce(gaps, F.lit(0)).cast("long").alias("gaps"), *faults, F.count_if(~F.col("pair").isin("su", "ua", "au")).alias("illegal")
+    )
+    costs = repaired.groupBy("conv_id").agg(F.sum(turn_repair.repair_cost(F.col("edit"), F.col("fault"))).cast("long").alias("cost"))
+    found = counts.join(costs, "conv_id").join(turn_repair.repair_digests(repaired), "conv_id")
+    return conversations.select("conv_id").distinct().join(found, "conv_id", "left").select(
+        "conv_id",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")],
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"),
+    )
