@@ -17,21 +17,41 @@ _FIRST = "_first_result"
 
 def first_result(body: Column) -> Column:
     """The first element of ``results`` as a struct; NULL when there is none."""
-    # Inside an array, a second document or trailing text makes the body malformed instead of being ignored.
+    # The body is parsed between a bracket and an end mark. Anything after the document, a bracket that closes the array
+    # early included, changes what is read there, so it makes the body malformed instead of being ignored. The mark is a
+    # hash of the body, so no body can hold its own.
     strict = {"allowSingleQuotes": "false"}
-    documents = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<struct<results: array<string>>>", strict)
-    first = F.get(F.when(F.size(documents) == 1, F.get(documents, F.lit(0)))["results"], F.lit(0))
+    mark = F.xxhash64(body)
+    framed = F.concat(F.lit("["), body, F.lit(', {"end": '), mark.cast("string"), F.lit("}]"))
+    documents = F.from_json(framed, "array<struct<results: array<string>, end: long>>", strict)
+    whole = (F.size(documents) == 2) & (F.get(documents, F.lit(1))["end"] == mark)
+    first = F.get(F.when(whole, F.get(documents, F.lit(0))["results"]), F.lit(0))
     return F.from_json(F.when(first.startswith("{"), first), RAW_RESPONSE_SCHEMA["results"].dataType.elementType, strict)
 
 
-_BASIC_DATE = r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})"
-_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}([.]\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?$"
+_USUAL_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}([.]\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+# Groups: year, hyphen, month, day, hour, minute, second, fraction, offset, its hours, its minutes.
+_ISO_INSTANT = (
+    r"^(\d{4})(-?)(\d{2})\2(\d{2})"
+    r"(?:[T ](\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d+))?)?)?(Z|([+-]\d{2})(?::?(\d{2}))?)?)?$"
+)
 
 
 def iso_instant(text: Column) -> Column:
-    """An ISO-8601 date, with or without time and offset, as an instant; NULL for anything else."""
-    extended = F.regexp_replace(text, _BASIC_DATE, "$1-$2-$3T$4:$5:$6")
-    return F.try_to_timestamp(F.when(extended.rlike(_ISO_INSTANT), extended))
+    """An ISO-8601 calendar date, with or without time and offset, as an instant; NULL for anything else.
+
+    Basic and extended forms, shortened times and offsets, and a decimal comma are read. Without an offset it is UTC.
+    """
+
+    def group(n: int, missing: str) -> Column:
+        found = F.regexp_extract(text, _ISO_INSTANT, n)
+        return F.when(found == "", F.lit(missing)).otherwise(found)
+
+    day = F.concat_ws("-", group(1, ""), group(3, ""), group(4, ""))
+    time = F.concat_ws(":", group(5, "00"), group(6, "00"), group(7, "00"))
+    offset = F.concat(group(10, "+00"), F.lit(":"), group(11, "00"))
+    spelled_out = F.concat(day, F.lit("T"), time, F.lit("."), F.substring(group(8, "0"), 1, 6), offset)
+    return F.try_to_timestamp(F.when(text.rlike(_USUAL_INSTANT), text).when(text.rlike(_ISO_INSTANT), spelled_out))
 
 
 def record_fields(result: Column) -> dict[str, Column]:

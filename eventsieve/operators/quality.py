@@ -134,3 +134,19 @@ def dead_letter_envelopes(invalid: DataFrame, batch_id: int | Column) -> DataFra
         F.coalesce(F.col("id"), F.lit("None")).alias("key"),
         F.to_json(envelope).alias("value"),
     )
+
+
+def original_records(letters: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The typed event in each dead-letter envelope (``value``), equal to the one that it was made from.
+
+    The wire format has no NULL, so the text "None" is taken as it stands; an instant "None" is NULL.
+    """
+    texts = ", ".join(f"{name}: string" for name in EVENT_FIELDS)
+    record = F.from_json("value", f"struct<original_record: struct<{texts}>>")["original_record"]
+    parsed = letters.select(*keep, record.alias("record"))
+
+    def typed(name: str) -> Column:
+        text = F.col("record")[name]
+        return text if name in STRING_FIELDS else F.when(text != "None", F.concat(text, F.lit("Z")).cast("timestamp"))
+
+    return parsed.select(*keep, *(typed(name).alias(name) for name in EVENT_FIELDS))

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventsieve.functions.timefmt import instant_lit, utc_date
+from eventsieve.functions.timefmt import instant_lit, utc_date, utc_hour_start
 from eventsieve.operators import metrics, quality, wire
 from eventsieve.operators.quality import ERRORS
 from eventsieve.schema import EVENT_FIELDS, EVENT_SCHEMA, TOPIC_SCHEMA
@@ -68,9 +68,12 @@ CHECKED_SCHEMA = T.StructType(
 )
 
 
+_OFFSETS = T.StructType([f for f in CHECKED_SCHEMA.fields if f.name in ("partition", "offset")])
+
+
 @dataclass(frozen=True)
 class IngestOutputs:
-    """Folders a consumer run writes, each holding one sub-folder per batch.
+    """Folders a consumer writes, each holding one sub-folder per run and batch.
 
     ``root`` may be the tables folder whose landed events the consumer adds to.
 
@@ -97,6 +100,14 @@ class IngestOutputs:
     def flow(self) -> str:
         return f"{self.root}/flow_counts"
 
+    @property
+    def retried(self) -> str:
+        return f"{self.root}/retried_dead_letters"
+
+    def of_run(self, folder: str, run: str) -> str:
+        """Where one of these folders holds the batches of a run."""
+        return f"{folder}/run={run}"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
@@ -125,14 +136,37 @@ def validated_messages(messages: DataFrame, as_of: Column, keep: tuple[str, ...]
     return decoded.select(*others, *raw).withColumn(ERRORS, F.when(ok, quality.error_list(rules)))
 
 
+def unread_messages(messages: DataFrame, outputs: IngestOutputs, run: str) -> DataFrame:
+    """The messages that no other run has read into these outputs.
+
+    Only offsets are compared, and only with batches that lie in the same range of offsets.
+    """
+    spark = messages.sparkSession
+    read = sinks.read_run_batches(spark, outputs.batches, _OFFSETS).filter(F.col("run") != run)
+    if read.isEmpty():
+        return messages
+    least, greatest = messages.agg(F.min("offset"), F.max("offset")).first()
+    if least is None:
+        return messages
+    known = read.filter(F.col("offset").between(least, greatest)).select(
+        F.col("partition").alias("_partition"), F.col("offset").alias("_offset")
+    )
+    same = (F.col("partition") == F.col("_partition")) & (F.col("offset") == F.col("_offset"))
+    return messages.join(known, same, "left_anti")
+
+
 def process_batch(
     messages: DataFrame,
     batch_id: int,
     outputs: IngestOutputs,
     as_of: Column | str | dt.datetime,
+    run: str = "consumer",
 ) -> dict[str, int]:
     """Run the consumer over one batch of raw messages; returns its flow counts.
 
+    ``run`` names the consumer whose batches are numbered by ``batch_id``. Messages that another run has read into these
+    outputs are left out, so several consumers can share them.
+
     One decoding pass writes every checked message once, into the batch's
     folder partitioned by outcome, while ``observe`` collects the flow counts.
     That write lands the valid rows and sets the undecodable ones aside; then
@@ -140,11 +174,14 @@ def process_batch(
     the counts are written. Every write replaces the batch's own folder, so a
     replayed batch never duplicates anything.
     """
-    if messages.isEmpty():
-        return {k: 0 for k in FLOW_SCHEMA.fieldNames()}
     spark = messages.sparkSession
+    batch_dir = f"{outputs.of_run(outputs.batches, run)}/batch_id={int(batch_id)}"
+    unread = unread_messages(messages, outputs, run)
+    nothing = unread.isEmpty()
+    if nothing and not sinks.path_exists(spark, batch_dir):
+        return {k: 0 for k in FLOW_SCHEMA.fieldNames()}
     now = as_of if isinstance(as_of, Column) else instant_lit(as_of)
-    validated = validated_messages(messages, now)
+    validated = validated_messages(unread, now)
     ok = F.col(wire.DECODABLE)
     clean = F.size(ERRORS) == 0
     outcome = F.when(~ok, F.lit(UNDECODABLE)).when(clean, F.lit(VALID)).otherwise(F.lit(INVALID))
@@ -157,11 +194,9 @@ def process_batch(
         F.count_if(ok & clean).alias("valid"),
         F.count_if(ok & ~clean).alias("invalid"),
     )
-    batch_dir = f"{outputs.batches}/batch_id={int(batch_id)}"
-    day = F.when(F.col(OUTCOME) == F.lit(VALID), utc_date("created_at")).alias(CREATED_DAY)
-    stored = checked.select(*CHECKED_SCHEMA.fieldNames(), OUTCOME, day)
-    stored.write.mode("overwrite").partitionBy(OUTCOME, CREATED_DAY).parquet(batch_dir)
-    counts = {k: int(v or 0) for k, v in seen.get.items()}
+    _write_checked(checked, batch_dir)
+    # Spark observes nothing where it plans no rows.
+    counts = {k: 0 if nothing else int(seen.get[k] or 0) for k in FLOW_SCHEMA.fieldNames()}
     if counts["undecodable"]:
         log.error("batch %s: %s undecodable messages set aside", batch_id, counts["undecodable"])
     if counts["invalid"]:
@@ -170,26 +205,32 @@ def process_batch(
     else:
         invalid = spark.createDataFrame([], CHECKED_SCHEMA)
     envelopes = quality.dead_letter_envelopes(invalid, batch_id)
+    letters = outputs.of_run(outputs.dead_letters, run)
     if outputs.dead_letter_kafka:
         if counts["invalid"]:
             sinks.write_kafka(envelopes, outputs.dead_letter_kafka)
-    elif counts["invalid"] or sinks.path_exists(spark, f"{outputs.dead_letters}/batch_id={int(batch_id)}"):
+    elif counts["invalid"] or sinks.path_exists(spark, f"{letters}/batch_id={int(batch_id)}"):
         # A rerun without invalid rows replaces what an earlier attempt left.
-        sinks.write_batch(envelopes, outputs.dead_letters, batch_id)
-    counts_row = spark.range(1).select(*(F.lit(counts[k]).cast("long").alias(k) for k in FLOW_SCHEMA.fieldNames()))
-    sinks.write_batch(counts_row, outputs.flow, batch_id)
+        sinks.write_batch(envelopes, letters, batch_id)
+    _log_counts(spark, outputs, run, batch_id, counts)
     return counts
 
 
+def _write_checked(checked: DataFrame, batch_dir: str) -> None:
+    """Write checked messages by outcome and, if valid, by day of creation, with the rows of a day gathered in few files."""
+    day = F.when(F.col(OUTCOME) == F.lit(VALID), utc_date("created_at")).alias(CREATED_DAY)
+    rows = checked.select(*CHECKED_SCHEMA.fieldNames(), OUTCOME, day).hint("rebalance", OUTCOME, CREATED_DAY)
+    rows.write.mode("overwrite").partitionBy(OUTCOME, CREATED_DAY).parquet(batch_dir)
+
+
+def _log_counts(spark: SparkSession, outputs: IngestOutputs, run: str, batch_id: int, counts: dict[str, int]) -> None:
+    row = spark.range(1).select(*(F.lit(counts[k]).cast("long").alias(k) for k in FLOW_SCHEMA.fieldNames()))
+    sinks.write_batch(row, outputs.of_run(outputs.flow, run), batch_id)
+
+
 def _checked(spark: SparkSession, outputs: IngestOutputs, which: str) -> DataFrame:
-    full = T.StructType(
-        list(CHECKED_SCHEMA.fields)
-        + [T.StructField("batch_id", T.LongType())]
-        + list(tables.BATCH_PARTITIONS.fields)
-    )
-    if not sinks.path_exists(spark, outputs.batches):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(outputs.batches).filter(F.col(OUTCOME) == F.lit(which))
+    stored = T.StructType(CHECKED_SCHEMA.fields + tables.BATCH_PARTITIONS.fields)
+    return sinks.read_run_batches(spark, outputs.batches, stored).filter(F.col(OUTCOME) == F.lit(which))
 
 
 def read_landed_batches(spark: SparkSession, outputs: IngestOutputs) -> DataFrame:
@@ -197,12 +238,22 @@ def read_landed_batches(spark: SparkSession, outputs: IngestOutputs) -> DataFram
     return _checked(spark, outputs, VALID).select(*EVENT_FIELDS)
 
 
+def landed_days(spark: SparkSession, outputs: IngestOutputs) -> list[dt.date]:
+    """The UTC days of creation of all rows this consumer landed, from the names of their folders."""
+    days = _checked(spark, outputs, VALID).select(CREATED_DAY).distinct().collect()
+    return [r[0] for r in days if r[0] is not None]
+
+
 def read_dead_letters(spark: SparkSession, outputs: IngestOutputs) -> DataFrame:
-    return sinks.read_batches(spark, outputs.dead_letters, DEAD_LETTER_SCHEMA)
+    """The waiting dead letters with their run and batch: those that no retry has taken up."""
+    letters = sinks.read_run_batches(spark, outputs.dead_letters, DEAD_LETTER_SCHEMA)
+    if not sinks.path_exists(spark, outputs.retried):
+        return letters
+    return letters.join(spark.read.schema(sinks.RUN_PARTITIONS).parquet(outputs.retried), ["run", "batch_id"], "left_anti")
 
 
 def read_flow_counts(spark: SparkSession, outputs: IngestOutputs) -> DataFrame:
-    return sinks.read_batches(spark, outputs.flow, FLOW_SCHEMA)
+    return sinks.read_run_batches(spark, outputs.flow, FLOW_SCHEMA)
 
 
 def read_quarantine(spark: SparkSession, outputs: IngestOutputs) -> DataFrame:
@@ -210,21 +261,74 @@ def read_quarantine(spark: SparkSession, outputs: IngestOutputs) -> DataFrame:
     return _checked(spark, outputs, UNDECODABLE).select(*RAW_COLUMNS, "batch_id")
 
 
+def _fingerprint(rows: DataFrame, *columns: str) -> str:
+    """A name for a set of rows, the same whenever they are the same."""
+    n, mixed = rows.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*columns))).first()
+    return f"{n}-{(mixed or 0) & (2**64 - 1):016x}"
+
+
+def ingest_once(
+    messages: DataFrame, outputs: IngestOutputs, as_of: str | dt.datetime, run: str | None = None
+) -> dict[str, int]:
+    """Run the consumer over a snapshot of a topic as one batch, adding to what earlier runs landed in these outputs.
+
+    A run is known by its name, or else by the offsets it is given. A finished run is not done again: its recorded counts
+    are returned. One that was cut off replaces what it left. So every message is landed once, however often runs repeat
+    and whatever they share.
+    """
+    spark = messages.sparkSession
+    run = run or f"snapshot-{_fingerprint(messages, 'partition', 'offset')}"
+    if sinks.path_exists(spark, f"{outputs.of_run(outputs.flow, run)}/batch_id=0/_SUCCESS"):
+        done = read_flow_counts(spark, outputs).filter(F.col("run") == run).first()
+        return {k: done[k] for k in FLOW_SCHEMA.fieldNames()}
+    counts = process_batch(messages, 0, outputs, as_of, run)
+    if not counts["received"]:
+        _log_counts(spark, outputs, run, 0, counts)
+    return counts
+
+
 def run_batch_ingest(
     spark: SparkSession,
     topic: DataFrame,
     registry_table: DataFrame,
     outputs: IngestOutputs,
     as_of: str | dt.datetime,
-    batch_id: int = 0,
+    run: str | None = None,
 ) -> dict[str, int]:
-    """The whole consumer over a topic snapshot as one batch.
+    """The whole consumer over a topic snapshot as one batch (see ``ingest_once``).
 
     Looks up the latest value schema first and refuses a layout it cannot
     decode; the per-message schema id is not consulted.
     """
     registry.resolve_value_schema(registry_table)
-    return process_batch(topic, batch_id, outputs, as_of)
+    return ingest_once(topic, outputs, as_of, run)
+
+
+def retry_dead_letters(spark: SparkSession, outputs: IngestOutputs, as_of: str | dt.datetime) -> int:
+    """Check the waiting dead letters again at a later time; returns how many were landed.
+
+    Letters that now pass every rule are landed; the others wait on, unchanged, as letters of this retry. At the end the
+    batches they came from are marked as taken up. A retry that was cut off before that is done again under the same name
+    and replaces what it wrote, so no letter is landed twice.
+    """
+    letters = read_dead_letters(spark, outputs)
+    sources = letters.select("run", "batch_id").distinct()
+    if sources.isEmpty():
+        return 0
+    run = f"retry-{_fingerprint(sources, 'run', 'batch_id')}"
+    events = quality.original_records(letters, keep=("key", "value"))
+    fails = quality.any_failure(quality.user_rules(as_of))
+    waiting = events.filter(fails).select("key", "value")
+    # A landed letter has its message's event, but no longer its offset or broker time.
+    stored = {field.name: field.dataType for field in CHECKED_SCHEMA.fields}
+    missing = [F.lit(None).cast(stored[name]).alias(name) for name in ("partition", "offset", "timestamp", "key", "value")]
+    passed = events.filter(~fails).select(
+        *EVENT_FIELDS, *missing, F.lit(True).alias("decodable"), F.array().cast("array<string>").alias(ERRORS), F.lit(VALID).alias(OUTCOME)
+    )
+    _write_checked(passed, f"{outputs.of_run(outputs.batches, run)}/batch_id=0")
+    sinks.write_batch(waiting, outputs.of_run(outputs.dead_letters, run), 0)
+    sources.coalesce(1).write.mode("overwrite").parquet(f"{outputs.retried}/by={run}")
+    return _checked(spark, outputs, VALID).filter(F.col("run") == run).count()
 
 
 # ---------------------------------------------------------------------------
@@ -285,6 +389,16 @@ def error_combination_counts(spark: SparkSession, tables_dir: str, as_of: str =
     )
 
 
+def dead_letter_reasons_by_hour(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Dead letters per hour of broker arrival and failed rule; one that fails several rules counts under each."""
+    events = wire.decoded_events(tables.read_topic(spark, tables_dir), keep=("timestamp",), fields=quality.RULE_FIELDS)
+    return (
+        quality.failed_labels(events, quality.user_rules(as_of), keep=["timestamp"])
+        .groupBy(utc_hour_start("timestamp").alias("hour_start"), "label")
+        .agg(F.count(F.lit(1)).alias("dead_letters"))
+    )
+
+
 def rule_failures_by_day(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     events = wire.decoded_events(tables.read_topic(spark, tables_dir), fields=_RULES_AND_CREATION)
     dated = events.withColumn("day", utc_date("created_at"))

@@ -15,7 +15,7 @@ from eventsieve.plans.consumer import IngestOutputs, read_dead_letters, read_flo
 from eventsieve.plans.producer import read_messages
 from eventsieve.session import fresh_dir
 from eventsieve.sources import registry, tables
-from eventsieve.streaming import aggregates
+from eventsieve.streaming import aggregates, archive, current_users
 from eventsieve.streaming.ingest import read_topic_stream, run_available_now
 from eventsieve.streaming.publish import read_responses_stream, run_publish_available_now
 
@@ -92,3 +92,18 @@ def stream_publish_user_responses(spark: SparkSession, tables_dir: str) -> DataF
         stream = read_responses_stream(spark, tables.stream_path(spark, tables_dir, tables.RESPONSES))
         run_publish_available_now(stream, schema_id, f"{root}/topic", f"{root}/_checkpoint")
     return read_messages(spark, f"{root}/topic")
+
+
+def stream_archive_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the raw topic by day as it arrives; returns what each day and partition of the archive holds."""
+    root = fresh_dir(spark, "topic-archive")
+    archive.run_archive_available_now(read_topic_stream(spark, tables.stream_path(spark, tables_dir, tables.TOPIC)), root)
+    return archive.archive_contents(archive.read_archive(spark, root))
+
+
+def stream_current_users(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The latest valid event of every user id, kept up to date as messages stream in."""
+    root = fresh_dir(spark, "current-users")
+    stream = read_topic_stream(spark, tables.stream_path(spark, tables_dir, tables.TOPIC))
+    current_users.run_updates_available_now(stream, as_of, root)
+    return current_users.read_current_users(spark, root)

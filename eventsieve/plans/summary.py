@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from eventsieve.functions.timefmt import MICROS_PER_DAY, as_date, day_bounds, utc_date
 from eventsieve.operators import audit, metrics, wire
+from eventsieve.plans import consumer
 from eventsieve.session import fresh_dir
 from eventsieve.sources import sinks, tables
 
@@ -109,16 +110,32 @@ def drift(landed: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
+def recount(spark: SparkSession, landed: DataFrame, summary_root: str, days: list[dt.date]) -> None:
+    """Replace exactly the given days with their recount, in one aggregation."""
+    if days:
+        counts = metrics.country_counts_by_day(landed.filter(_on_days("created_at", sorted(days))))
+        sinks.replace_days(spark, counts, summary_root, days)
+
+
 def repair(spark: SparkSession, landed: DataFrame, summary_root: str) -> list[dt.date]:
     """Rerun the summary for exactly the days that drifted; returns those days."""
     stored = sinks.read_summary_table(spark, summary_root)
     drifted = sorted(r["run_date"] for r in drift(landed, stored).select("run_date").distinct().collect())
-    if drifted:
-        counts = metrics.country_counts_by_day(landed.filter(_on_days("created_at", drifted)))
-        sinks.replace_days(spark, counts, summary_root, drifted)
+    recount(spark, landed, summary_root, drifted)
     return drifted
 
 
+def ingest_and_summarize(spark: SparkSession, tables_dir: str, as_of: str = consumer.DEFAULT_AS_OF) -> DataFrame:
+    """The summary table after landing the topic and recounting every day that received new rows."""
+    outputs = consumer.IngestOutputs(fresh_dir(spark, "ingest-summary"))
+    topic, schemas = tables.read_topic(spark, tables_dir), tables.read_registry(spark, tables_dir)
+    consumer.run_batch_ingest(spark, topic, schemas, outputs, as_of)
+    root = _seeded_summary(spark, tables_dir)
+    landed = tables.read_landed(spark, tables_dir).unionByName(consumer.read_landed_batches(spark, outputs))
+    recount(spark, landed, root, consumer.landed_days(spark, outputs))
+    return sinks.read_summary_table(spark, root)
+
+
 def _seeded_summary(spark: SparkSession, tables_dir: str) -> str:
     root = fresh_dir(spark, "summary")
     sinks.write_summary(tables.read_summary(spark, tables_dir), root)

@@ -22,6 +22,9 @@ from eventsieve.functions.timefmt import as_date
 from eventsieve.schema import SUMMARY_SCHEMA
 
 
+RUN_PARTITIONS = T.StructType([T.StructField("run", T.StringType()), T.StructField("batch_id", T.LongType())])
+
+
 def _join(root: str, leaf: str) -> str:
     return f"{root.rstrip('/')}/{leaf}"
 
@@ -48,7 +51,16 @@ def write_kafka(messages: DataFrame, kafka_options: dict[str, str]) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """All batches under ``root`` with a ``batch_id`` column; empty when nothing was written."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    return _read_partitions(spark, root, schema, T.StructType([T.StructField("batch_id", T.LongType())]))
+
+
+def read_run_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """All batches of all runs under ``root`` (``run=<name>/batch_id=<n>``), with ``run`` and ``batch_id`` columns."""
+    return _read_partitions(spark, root, schema, RUN_PARTITIONS)
+
+
+def _read_partitions(spark: SparkSession, root: str, schema: T.StructType, partitions: T.StructType) -> DataFrame:
+    full = T.StructType(schema.fields + partitions.fields)
     if not path_exists(spark, root):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(root)
@@ -56,6 +68,7 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
 
 # Columns stored in each run_date partition folder.
 _SUMMARY_DATA = T.StructType([f for f in SUMMARY_SCHEMA.fields if f.name != "run_date"])
+_SUMMARY_MARKS = T.StructType([T.StructField("run_date", T.DateType()), *_SUMMARY_DATA.fields])
 _SUMMARY_READ = T.StructType(list(_SUMMARY_DATA.fields) + [T.StructField("run_date", T.DateType())])
 
 
@@ -77,7 +90,9 @@ def write_summary(summary: DataFrame, root: str) -> None:
 
 
 def read_summary_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(_SUMMARY_READ).parquet(root).select("run_date", "country", "user_count")
+    """The summary's rows, without the marks of emptied days."""
+    rows = spark.read.schema(_SUMMARY_READ).parquet(root).select("run_date", "country", "user_count")
+    return rows.filter(F.col("user_count").isNotNull())
 
 
 def replace_day(day_rows: DataFrame, root: str, run_date: str | dt.date) -> None:
@@ -98,34 +113,19 @@ def replace_day(day_rows: DataFrame, root: str, run_date: str | dt.date) -> None
 def replace_days(spark: SparkSession, rows: DataFrame, root: str, days: list[dt.date]) -> None:
     """Replace every day in ``days`` with its rows from ``rows`` (run_date, country, user_count).
 
-    Days that have rows are rewritten together by one dynamic partition
-    overwrite. Days in the list without any row are emptied one by one with a
-    static overwrite; ``days`` is a list of calendar days, so this loop is
-    bounded by the length of the range, not by the data.
+    All days are rewritten together by one dynamic partition overwrite. That leaves alone partitions without new rows, so
+    every day also gets a mark, a row without a count, which readers leave out. A day without rows then holds only its mark.
     """
-    wanted = sorted(set(days))
-    if not wanted:
+    if not days:
         return
-    # The rows are per-day aggregates (days x countries), so keeping them for
-    # the two uses below is cheap and saves a second pass over their source.
-    scoped = (
-        rows.filter(F.col("run_date").isin(wanted))
-        .select("run_date", "country", F.col("user_count").cast("long").alias("user_count"))
-        .persist()
+    marks = spark.createDataFrame([(day, None, None) for day in sorted(set(days))], _SUMMARY_MARKS)
+    counts = rows.select("run_date", "country", F.col("user_count").cast("long").alias("user_count"))
+    wanted = counts.join(F.broadcast(marks.select("run_date")), "run_date", "left_semi")
+    (
+        wanted.unionByName(marks)
+        .repartition("run_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_date")
+        .parquet(root)
     )
-    try:
-        present = {r["run_date"] for r in scoped.select("run_date").distinct().collect()}
-        if present:
-            (
-                scoped.repartition("run_date")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("run_date")
-                .parquet(root)
-            )
-    finally:
-        scoped.unpersist()
-    empty = spark.createDataFrame([], _SUMMARY_DATA)
-    for day in wanted:
-        if day not in present:
-            replace_day(empty, root, day)

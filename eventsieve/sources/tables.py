@@ -30,6 +30,7 @@ RESPONSES = "user_responses"
 LANDED = "created_users"
 SUMMARY = "daily_country_counts"
 REGISTRY = "registry_schemas"
+BATCH_LOG = "consumer_batches"
 
 # The consumer's batches below its root, and the columns that partition each batch. The creation day is set for
 # valid messages alone.
@@ -113,5 +114,10 @@ def read_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def read_batch_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which offsets every batch of the consumer read, and when it was written."""
+    return read_table(spark, tables_dir, BATCH_LOG)
+
+
 def read_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, REGISTRY)

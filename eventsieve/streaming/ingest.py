@@ -73,7 +73,9 @@ def start_ingest(
     checked_at: Column = F.col(AS_OF_COLUMN) if as_of is None else instant_lit(as_of)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = process_batch(batch, batch_id, outputs, checked_at)
+        # The query keeps its id as long as its checkpoint, so restarts go on with the same run.
+        run = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        counts = process_batch(batch, batch_id, outputs, checked_at, f"stream-{run}")
         log.info("batch %s flow counts: %s", batch_id, counts)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", outputs.checkpoint)

@@ -117,6 +117,10 @@ def test_only_well_formed_bodies_count_and_only_their_first_result(spark):
         one % "": True,
         one % ', "zz"': True,
         one % "" + "xyz": False,
+        one % "" + "]": False,
+        one % "" + "] junk": False,
+        one % "" + ', {"end": 1}]': False,
+        one % "" + ', {"end": 1}': False,
         one % "" + one % "": False,
         one % "" + ", " + one % "": False,
         (one % "").replace('"', "'"): False,
@@ -136,6 +140,13 @@ def test_dates_must_be_iso_instants(spark):
         "20070709T055159Z": 1183960319,
         "2007-07-09T07:51:59+02:00": 1183960319,
         "2007-07-09": 1183939200,
+        "20070709": 1183939200,
+        "2007-07-09T05:51:59+02": 1183953119,
+        "2007-07-09T05": 1183957200,
+        "20070709T0551Z": 1183960260,
+        "2007-07-09T05:51:59,123456789Z": 1183960319,
+        "2007-07-09 05:51": 1183960260,
+        "2007-0709": None,
         "12:30": None,
         "2007": None,
         "2007-07-09T05:51:59 Europe/Paris": None,
