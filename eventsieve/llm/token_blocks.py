@@ -37,50 +37,81 @@ SEGMENTS = (
     "doc_ids array<long>, doc_lengths array<long>"
 )
 
+_SPACE = "\u0120"  # how byte-level vocabularies spell a space
 _BEFORE_SPACED_WORD = re.compile(r"(?= \S)")
 
 
+class _Memory:
+    """Ids of words in two generations: when the younger is full, it takes the place of the older one.
+
+    Words in use move on to the younger generation, so frequent ones are never forgotten.
+    """
+
+    def __init__(self, characters: int) -> None:
+        self._half, self._used = characters // 2, 0
+        self.young: dict[str, bytes] = {}
+        self._old: dict[str, bytes] = {}
+
+    def missing(self, words: set[str]) -> list[str]:
+        """The words whose ids are not known. All others can be looked up in `young` until words are missing again."""
+        if self._used > self._half:
+            self._old, self.young, self._used = self.young, {}, 0
+        unknown = []
+        for word in words.difference(self.young):
+            ids = self._old.get(word)
+            if ids is None:
+                unknown.append(word)
+            else:
+                self.add(word, ids)
+        return unknown
+
+    def add(self, word: str, ids: bytes) -> None:
+        self.young[word] = ids
+        self._used += len(word)
+
+
 class WordwiseEncoder:
-    """A byte-level BPE tokenizer that encodes every distinct word once.
+    """A byte-level BPE tokenizer that seldom encodes a word twice.
 
     Such tokenizers never merge across a space that a word follows, so a text may be cut before those spaces and the
-    ids of its pieces joined. Pieces are remembered up to `memory` characters, then forgotten together.
+    ids of its pieces joined. Pieces are remembered, up to `memory` characters.
     """
 
-    def __init__(self, tokenizer_file: str, memory: int = 12_000_000) -> None:
+    def __init__(self, tokenizer_file: str, memory: int = 8_000_000) -> None:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._memory, self._used = memory, 0
-        self._known: dict[str, bytes] = {}
-        self._spaced: dict[str, bytes] = {}
-
-    def _learn(self, known: dict[str, bytes], pieces: list[str], prefix: str) -> None:
-        encoded = self._tokenizer.encode_batch_fast([prefix + p for p in pieces], add_special_tokens=False)
-        for piece, encoding in zip(pieces, encoded, strict=True):
-            known[piece] = np.array(encoding.ids, "<u4").tobytes()
-        self._used += sum(map(len, pieces))
+        self._first, self._spaced = _Memory(memory // 4), _Memory(memory * 3 // 4)
+        vocabulary = self._tokenizer.get_vocab()
+        self._begins_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._begins_word[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
+
+    def _encode(self, pieces: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    def _learn_spaced(self, words: list[str]) -> None:
+        """Encode many words as one text. Only the first id of each begins with a space."""
+        groups = [words[i : i + 1000] for i in range(0, len(words), 1000)]
+        for group, ids in zip(groups, self._encode([" " + " ".join(g) for g in groups]), strict=True):
+            starts = (np.flatnonzero(self._begins_word[ids]) * 4).tolist()
+            raw = ids.tobytes()
+            for word, begin, end in zip(group, starts, [*starts[1:], len(raw)], strict=True):
+                self._spaced.add(word, raw[begin:end])
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        if self._used > self._memory:
-            self._known, self._spaced, self._used = {}, {}, 0
         split = [text.split(" ") for text in texts]
-        new = set(chain.from_iterable(words[1:] for words in split)).difference(self._spaced)
-        odd = {word for word in new if not word or word[0].isspace()}
-        self._learn(self._spaced, sorted(new - odd), " ")
-        if odd:
-            split = [
-                words if odd.isdisjoint(words[1:]) else _BEFORE_SPACED_WORD.split(text)
-                for words, text in zip(split, texts, strict=True)
-            ]
-            whole = [not odd.isdisjoint(text.split(" ")[1:]) for text in texts]
-        else:
-            whole = [False] * len(texts)
-        plain = set(chain.from_iterable(words if w else words[:1] for words, w in zip(split, whole, strict=True)))
-        self._learn(self._known, sorted(plain.difference(self._known)), "")
+        spaced = set(chain.from_iterable(words[1:] for words in split))
+        odd = {word for word in spaced if not word or word[0].isspace()}
+        self._learn_spaced(self._spaced.missing(spaced - odd))
+        whole = [bool(odd) and not odd.isdisjoint(words[1:]) for words in split]
+        split = [_BEFORE_SPACED_WORD.split(text) if w else words for words, text, w in zip(split, texts, whole, strict=True)]
+        plain = self._first.missing(set(chain.from_iterable(words if w else words[:1] for words, w in zip(split, whole, strict=True))))
+        for piece, ids in zip(plain, self._encode(plain), strict=True):
+            self._first.add(piece, ids.tobytes())
+        first, spaced_ids = self._first.young, self._spaced.young
         return [
-            b"".join(map(self._known.__getitem__, words))
+            b"".join(map(first.__getitem__, words))
             if w
-            else self._known[words[0]] + b"".join(map(self._spaced.__getitem__, words[1:]))
+            else first[words[0]] + b"".join(map(spaced_ids.__getitem__, words[1:]))
             for words, w in zip(split, whole, strict=True)
         ]
 
@@ -117,8 +148,9 @@ def pack_ids(ids: np.ndarray) -> tuple[bytes, bytes]:
     out[starts[:-1] + 4], out[starts[:-1] + 5] = widths, exceptions
     for width in np.unique(widths[widths > 0]).tolist():
         own = np.flatnonzero(widths == width)
-        bits = (over[own][:, :, None] >> np.arange(width)) & 1
-        packed = np.packbits(bits.astype(np.uint8).reshape(len(own), -1), axis=1, bitorder="little")
+        octets = over[own].astype("<u4").view(np.uint8).reshape(len(own), BLOCK, 4)
+        bits = np.unpackbits(octets, axis=2, count=width, bitorder="little")
+        packed = np.packbits(bits.reshape(len(own), -1), axis=1, bitorder="little")
         out[starts[own, None] + 6 + np.arange(packed.shape[1])] = packed
     block, position = np.nonzero(high)
     rank = np.arange(len(block)) - np.repeat(np.cumsum(exceptions) - exceptions, exceptions)
@@ -142,8 +174,9 @@ def unpack_ids(blocks: bytes, block_starts: bytes, first: int, count: int) -> np
     for width in np.unique(widths[widths > 0]).tolist():
         own = np.flatnonzero(widths == width)
         packed = data[starts[own, None] + 6 + np.arange(width * BLOCK // 8)]
-        bits = np.unpackbits(packed, axis=1, bitorder="little").reshape(len(own), BLOCK, width)
-        over[own] = bits @ (1 << np.arange(width))
+        bits = np.zeros((len(own), BLOCK, 32), np.uint8)
+        bits[:, :, :width] = np.unpackbits(packed, axis=1, bitorder="little").reshape(len(own), BLOCK, width)
+        over[own] = np.packbits(bits, axis=2, bitorder="little").view("<u4")[:, :, 0]
     block = np.repeat(np.arange(len(starts)), exceptions)
     rank = np.arange(len(block)) - np.repeat(np.cumsum(exceptions) - exceptions, exceptions)
     tail = starts[block] + 6 + widths[block] * (BLOCK // 8)
