@@ -4,12 +4,13 @@ Every document has a set of shingles and a *sketch*: for each of 64 random order
 its set. Two sets agree on such a choice with a probability equal to their Jaccard similarity.
 
 Several independent trees branch the documents by chosen shingles of the sketch. A document follows the path of its
-own choices, so similar ones tend to stay together. Once a node is small, its sketches are compared exhaustively, and
-documents that may be similar form a group. Groups are then checked on the full sets. A pair missed by one tree is
-found by another with high probability; the number of trees sets the recall.
+own choices, so similar ones tend to stay together. Large nodes branch by two choices at a time, more than one over the
+similarity sought, so that similar pairs do not thin out with depth. Once a node is small, its sketches are compared
+exhaustively, and documents that may be similar form a group. Groups are then checked on the full sets. A pair missed by
+one tree is found by another with high probability; the number of trees sets the recall.
 
-Very large nodes branch as distributed tables, smaller ones inside a task. Documents that still agree after many
-choices are near copies of each other: they are compared in parts that share one document, which connects the parts.
+Nodes that are still large after a few choices hold documents that are all alike, such as pages of one template, and more
+choices would not part them. They are cut into parts, and every two parts are compared, so no pair is left out.
 
 Equal sets are merged before anything else, so copies cost nothing, and only links that connect something new leave a
 task.
@@ -21,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventsieve.llm.components import Forest, connected_components
@@ -30,9 +31,10 @@ from eventsieve.llm.words import WordHasher, batches_by_size, distinct_shingles,
 
 CHOICES = 64
 TREES = 8
-NODE_ROWS = 20_000  # larger nodes branch as tables
-LEAF_ROWS = 256  # smaller nodes are compared exhaustively
-DEEPEST = 24
+NODE_ROWS = 20_000  # larger nodes branch
+LEAF_ROWS = 2_048  # larger nodes are compared in parts
+LEVELS = 3  # of branching, by two choices each
+ID_BITS = 1 << 26
 SLACK = 0.2  # sketches of a similar pair fall this far below its similarity less than once in 10,000 pairs
 
 _FACTORS = mix64(np.arange(CHOICES, dtype=np.uint64), seed=101) | np.uint64(1)
@@ -50,7 +52,7 @@ def sketch_sets(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
-    """Per document: number of distinct shingles, a 128-bit fingerprint of the set, and its sketch (null if empty)."""
+    """Per document: number of distinct shingles, a 128-bit fingerprint of the set, its sketch and the sketch in brief (null if empty)."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -60,9 +62,10 @@ def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
                 sets = distinct_shingles(hasher, texts[part], width)
                 full = [i for i, s in enumerate(sets) if len(s)]
                 sketches: list[bytes | None] = [None] * len(sets)
+                briefs: list[bytes | None] = [None] * len(sets)
                 if full:
                     for i, row in zip(full, sketch_sets([sets[i] for i in full]), strict=True):
-                        sketches[i] = row.tobytes()
+                        sketches[i], briefs[i] = row.tobytes(), row.astype(np.uint8).tobytes()
                 prints = [[int(mix64(s, seed).sum(dtype=np.uint64).view(np.int64)) for s in sets] for seed in (7, 8)]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -70,72 +73,67 @@ def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
                         pa.array([len(s) for s in sets], pa.int64()),
                         *[pa.array(p, pa.int64()) for p in prints],
                         pa.array(sketches, pa.binary()),
+                        pa.array(briefs, pa.binary()),
                     ],
-                    ["doc_id", "n_shingles", "print_a", "print_b", "sketch"],
+                    ["doc_id", "n_shingles", "print_a", "print_b", "sketch", "brief"],
                 )
 
-    columns = "doc_id long, n_shingles long, print_a long, print_b long, sketch binary"
+    columns = "doc_id long, n_shingles long, print_a long, print_b long, sketch binary, brief binary"
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
     return rows.mapInArrow(sketch, columns)
 
 
 def _branch(rows: DataFrame, sketches: DataFrame, level: int) -> DataFrame:
-    """Send the rows of large nodes on by one more choice, which depends on the node."""
-    choice = F.pmod(F.xxhash64(F.lit(level), "node"), F.lit(CHOICES)).cast("int")
-    value = F.substring("sketch", choice * 4 + 1, F.lit(4))
-    return rows.join(sketches, "id").select("id", F.xxhash64("node", F.lit(level), value).alias("node"))
+    """Send the rows of large nodes on by two more choices, which depend on the node."""
+    first = F.pmod(F.xxhash64(F.lit(level), "node"), F.lit(CHOICES)).cast("int")
+    second = F.pmod(first + 1 + F.pmod(F.xxhash64("node", F.lit(level)), F.lit(CHOICES - 1)), F.lit(CHOICES)).cast("int")
+    ways = [F.xxhash64("node", choice, F.substring("sketch", choice * 4 + 1, F.lit(4))) for choice in (first, second)]
+    return rows.join(sketches, "id").select("id", F.explode(F.array(*ways)).alias("node"))
+
+
+def _part_pairs(large: DataFrame, node_rows: int) -> DataFrame:
+    """Cut nodes with `n` rows into parts of half the permitted size, and give every two parts a node of their own."""
+    parts = F.ceil(F.col("n") / F.lit(node_rows / 2)).cast("int")
+    part = large.select("node", "id", parts.alias("parts"), F.pmod(F.xxhash64("id"), parts).cast("int").alias("part"))
+    others = part.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")).where("part != other")
+    return others.select(F.xxhash64("node", F.least("part", "other"), F.greatest("part", "other")).alias("node"), "id")
 
 
 def build_nodes(sketches: DataFrame, trees: int, node_rows: int) -> DataFrame:
-    """From (`id`, `sketch`): rows (`node`, `id`) of all nodes with two documents or more, none above `node_rows`."""
+    """From (`id`, `sketch`): rows (`node`, `id`) of all nodes with two documents or more, of about `node_rows` at most."""
 
-    def first(tree: int):
+    def first(tree: int) -> Column:
         value = F.substring("sketch", tree * 4 + 1, 4)
         return F.xxhash64(F.lit(tree), value)
 
     rows = sketches.select("id", F.explode(F.array(*[first(t) for t in range(trees)])).alias("node"))
     done = []
-    for level in range(DEEPEST):
-        sizes = rows.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("shared")).where("n > 1")
-        sizes = stored(sizes, "node-sizes")
+    for level in range(LEVELS + 1):
+        sizes = stored(rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"), "node-sizes")
         done.append(rows.join(sizes.where(F.col("n") <= node_rows).select("node"), "node").select("node", "id"))
         large = sizes.where(F.col("n") > node_rows)
         if large.isEmpty():
             break
         rows = rows.join(large, "node")
-        if level < DEEPEST - 1:
+        if level < LEVELS:
             rows = stored(_branch(rows, sketches, level + 1), "large-nodes")
         else:
-            parts = F.ceil(F.col("n") / (node_rows - 1)).cast("int")
-            part = F.pmod(F.xxhash64("id"), parts)
-            shared = large.select("node", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.col("shared").alias("id"))
-            parted = rows.select("node", part.alias("part"), "id").union(shared).distinct()
-            done.append(parted.select(F.xxhash64("node", "part").alias("node"), "id"))
+            done.append(_part_pairs(rows, node_rows))
     out = done[0]
     for more in done[1:]:
         out = out.union(more)
     return out
 
 
-def _leaves(sketches: np.ndarray, members: np.ndarray, seed: int, leaf_rows: int, depth: int = 0) -> Iterator[np.ndarray]:
-    """Branch a node inside a task until its parts are small; the first levels take two choices each."""
-    if len(members) < 2:
+def _leaves(size: int, leaf_rows: int) -> Iterator[np.ndarray]:
+    """Cover every pair of a node's members by leaves: the whole node, or every two of its parts."""
+    if size <= leaf_rows:
+        yield np.arange(size)
         return
-    if len(members) <= leaf_rows:
-        yield members
-    elif depth >= DEEPEST:
-        for begin in range(1, len(members), leaf_rows - 1):
-            yield np.concatenate([members[:1], members[begin : begin + leaf_rows - 1]])
-    else:
-        rng = np.random.default_rng([seed, depth])
-        for choice in rng.choice(CHOICES, 2 if depth < 3 else 1, replace=False).tolist():
-            values = sketches[members, choice]
-            order = np.argsort(values, kind="stable")
-            offsets = group_offsets(values[order])
-            for begin, end in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-                if end - begin > 1:
-                    deeper = int(rng.integers(1 << 62))
-                    yield from _leaves(sketches, members[order[begin:end]], deeper, leaf_rows, depth + 1)
+    parts = np.array_split(np.arange(size), -(-2 * size // leaf_rows))
+    for i, a in enumerate(parts):
+        for b in parts[i + 1 :]:
+            yield np.concatenate([a, b])
 
 
 def _likely_groups(sketches: np.ndarray, least: float) -> Iterator[np.ndarray]:
@@ -161,12 +159,13 @@ def _group_search(least: float, leaf_rows: int) -> Callable[[Iterator[pa.RecordB
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "node"):
             nodes, ids = table["node"].to_numpy(), table["id"].to_numpy()
-            sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint32).reshape(-1, CHOICES)
+            # The lowest byte of each choice is enough to compare sketches, as other choices seldom share it.
+            sketches = np.frombuffer(b"".join(table["brief"].to_pylist()), np.uint8).reshape(-1, CHOICES)
             offsets = group_offsets(nodes)
             groups, members = [], []
             for begin, end in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
                 own = sketches[begin:end]
-                for leaf in _leaves(own, np.arange(end - begin), int(nodes[begin]) & (1 << 62) - 1, leaf_rows):
+                for leaf in _leaves(end - begin, leaf_rows):
                     for group in _likely_groups(own[leaf], least):
                         found = np.sort(ids[begin + leaf[group]])
                         weights = mix64(found.view(np.uint64), seed=9)
@@ -210,10 +209,24 @@ def _confirm(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return confirm
 
 
-def _shingles(docs: DataFrame, width: int) -> DataFrame:
+def _id_bitmap(ids: DataFrame) -> np.ndarray:
+    """A bit for the hash of each id, in a table of fixed size."""
+    bit = F.pmod(F.col("id"), F.lit(ID_BITS))
+    place, mask = F.shiftright(bit, 6).alias("place"), F.expr(f"shiftleft(1L, cast(pmod(id, {ID_BITS}) % 64 as int))")
+    found = ids.groupBy(place).agg(F.bit_or(mask).alias("bits")).toArrow()
+    bitmap = np.zeros(ID_BITS // 64, np.uint64)
+    bitmap[found["place"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return bitmap
+
+
+def _shingles(docs: DataFrame, width: int, wanted: np.ndarray) -> DataFrame:
+    """The shingles of the documents whose ids are in the bitmap, so that no other document is moved."""
+
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
+            bit = batch.column(0).to_numpy(zero_copy_only=False) % ID_BITS
+            batch = batch.filter(pa.array((wanted[bit >> 6] >> (bit & 63).astype(np.uint64)) & np.uint64(1) == 1))
             texts = batch.column(1).to_pylist()
             for part in batches_by_size(texts):
                 sets = [s.tobytes() for s in distinct_shingles(hasher, texts[part], width)]
@@ -239,18 +252,18 @@ def near_duplicates(
     """
     sketched = stored(sketch_documents(docs, width), "document-sketches")
     same = ["n_shingles", "print_a", "print_b"]
-    first = F.min(F.struct(F.col("doc_id").alias("id"), F.col("sketch")))
+    first = F.min(F.struct(F.col("doc_id").alias("id"), F.col("sketch"), F.col("brief")))
     classes = sketched.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(first.alias("first")).select(*same, "first.*")
     classes = stored(classes, "distinct-sets")
 
     sketches = classes.select("id", "sketch")
-    nodes = build_nodes(sketches, trees, node_rows).join(sketches, "id")
+    nodes = build_nodes(sketches, trees, node_rows).join(classes.select("id", "brief"), "id")
     search = _group_search(percent / 100 - SLACK, leaf_rows)
     groups = nodes.repartition("node").sortWithinPartitions("node", "id").mapInArrow(search, "group long, id long")
     groups = stored(groups.distinct(), "likely-groups")
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").alias("text"))
-    sets = _shingles(texts.join(groups.select("id").distinct(), "id"), width)
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").alias("text")).where("id is not null")
+    sets = _shingles(texts, width, _id_bitmap(groups))
     checked = groups.join(sets, "id").repartition("group").sortWithinPartitions("group", "id")
     links = checked.mapInArrow(_confirm(percent), "a long, b long")
 
