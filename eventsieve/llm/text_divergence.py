@@ -21,6 +21,7 @@ SYMBOLS = r"[#*$%&|<>]+"
 WORD = r"[^\x20\x09-\x0D]"
 RUN = 8  # words
 COMMON_WORDS = 32
+FIRST_LETTER = 64  # before A
 # From how many words on each histogram is judged, and how far it may lie from the language's.
 LEAST_WORDS = 50
 MOST_CHARACTERS_APART = 0.28
@@ -116,16 +117,18 @@ def judge_texts(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select("doc_id", "text", F.coalesce("lang", F.lit(UNKNOWN_LANG)).alias("lang"))
     common = stored(common_words(rows), "common-words")
+    # Common words as one letter each, by their place in the list, so that counting them is a matter of lengths.
     hits = F.filter("words", lambda word: F.array_contains("common", word))
-    counted = count_words(rows).join(common, "lang", "left").select("*", F.coalesce(hits, F.array()).alias("hits"))
-    each = F.transform(F.coalesce("common", F.array()), lambda word: F.size(F.filter("hits", lambda hit: hit == word)))
-    other = F.array(F.size("words") - F.size("hits"))
+    letters = F.array_join(F.transform(hits, lambda word: F.char(F.array_position("common", word) + FIRST_LETTER)), "")
+    counted = count_words(rows).join(common, "lang", "left").withColumn("letters", F.coalesce(letters, F.lit("")))
+    each = [F.length("letters") - F.length(F.replace("letters", F.lit(chr(FIRST_LETTER + i)), F.lit(""))) for i in range(1, COMMON_WORDS + 1)]
+    other = F.size("words") - F.length("letters")
     few, repeats = F.col("n_words") < 20, F.col("n_repeat_words") * 100 > F.col("n_words") * 30
     profiles = counted.select(
         "doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (few | repeats).alias("base_failed"),
         _kind_counts(F.coalesce("text", F.lit(""))).alias("kinds"),
-        F.concat(each, other).alias("uses"),
+        F.array(*each, other).alias("uses"),
     )
     profiles = stored(profiles, "text-profiles")
     shares = profiles.select("*", _shares("kinds").alias("kind_shares"), _shares("uses").alias("use_shares"))
