@@ -24,14 +24,14 @@ from eventsieve.llm.storage import group_offsets, stored
 from eventsieve.llm.words import RangeHasher, WordHasher, mix64
 
 LONGEST = 4
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 6 << 20
 FREQUENT_BITS = 1 << 27
 HOT_SHARE = 2048  # a prefix with more than one in so many words has its stripe cut
 UNKNOWN_LANG = "und"
 
 _BREAK = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
 _OUTSIDE = _BREAK | np.isin(np.arange(256), [9, 32])
-_STRIPES = "lang string, prefix string, part int, next array<string>, n array<long>"
+_STRIPES = "lang string, prefix string, part int, next array<string>, n array<int>"
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], list[bytes]]]:
@@ -125,7 +125,7 @@ def _stripe_counter(
                 joined,
                 pa.array(part[order[begins[:-1]]], pa.int32()),
                 pa.ListArray.from_arrays(offsets, words.take(pa.array(following[order]))),
-                pa.ListArray.from_arrays(offsets, pa.array(counts[order], pa.int64())),
+                pa.ListArray.from_arrays(offsets, pa.array(counts[order], pa.int32())),
             ],
             ["lang", "prefix", "part", "next", "n"],
         )
@@ -161,7 +161,7 @@ def _stripe_counter(
             if not prefixes[0]:
                 n = np.bincount(lang, minlength=len(names))
                 rows = [[k, "", 0, [""], [int(c)]] for k, c in zip(names.tolist(), n.tolist(), strict=True)]
-                types = [pa.string(), pa.string(), pa.int32(), pa.list_(pa.string()), pa.list_(pa.int64())]
+                types = [pa.string(), pa.string(), pa.int32(), pa.list_(pa.string()), pa.list_(pa.int32())]
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "prefix", "part", "next", "n"])
 
