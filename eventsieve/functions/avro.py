@@ -5,11 +5,10 @@ schema id (big-endian), then the binary Avro body of the flat record: each
 string as a zigzag varint byte length plus UTF-8 bytes, each instant as a zigzag
 varint of epoch milliseconds.
 
-Encoding is pure Spark expressions (whole-stage codegen, no Python). Decoding
-needs a sequential walk over variable-length fields, which column expressions
-cannot express without exponential plan growth, so an Arrow UDF decodes whole
-batches with vectorised numpy (see ``avro_frames``) and returns a struct whose
-fields Spark reads directly.
+Both directions are Arrow UDFs that work on whole batches at once (see
+``avro_frames``). As column expressions, encoding outgrows what Spark compiles,
+and decoding needs a walk over variable-length fields. The decoder returns a
+struct whose fields Spark reads directly.
 """
 
 from __future__ import annotations
@@ -36,59 +35,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def zigzag(n: Column) -> Column:
-    """Zigzag-encode a long: small magnitudes give small unsigned values."""
-    return F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
-
-
-def varint_bytes(unsigned: Column, max_bytes: int = 10) -> Column:
-    """Base-128 varint of a long read as unsigned 64 bits, as binary (1 to 10 bytes).
-
-    The first eight bytes (seven value bits each, high bit set when more
-    follow) are packed big-endian into one long and cut to length from its hex
-    text; values of 2^56 and above add the remaining one or two bytes. All
-    arithmetic is on longs, so the expression stays small and codegen-friendly.
-    ``max_bytes`` may shorten the expression when the value is known to need
-    fewer bytes (a string's byte length needs at most 5, any Spark instant in
-    milliseconds at most 8).
-    """
-    u = unsigned
-    groups = min(max_bytes, 8)
-    packed = F.lit(0).cast("long")
-    length = F.lit(1)
-    for k in range(groups):
-        group = F.shiftrightunsigned(u, 7 * k).bitwiseAND(F.lit(0x7F))
-        more = F.shiftrightunsigned(u, 7 * (k + 1)) != F.lit(0)
-        byte = F.when(more, group.bitwiseOR(F.lit(0x80))).otherwise(group)
-        packed = packed.bitwiseOR(F.shiftleft(byte.cast("long"), 8 * (7 - k)))
-        if k:
-            length = length + (F.shiftrightunsigned(u, 7 * k) != F.lit(0)).cast("int")
-    low = F.unhex(F.substring(F.lpad(F.hex(packed), 16, "0"), F.lit(1), length * 2))
-    if max_bytes <= 8:
-        return low
-    top = F.shiftrightunsigned(u, 56)
-    high = (
-        F.when(top == F.lit(0), F.lit(""))
-        .when(top < F.lit(0x80), F.lpad(F.hex(top), 2, "0"))
-        .otherwise(F.concat(F.lpad(F.hex(top.bitwiseAND(F.lit(0x7F)).bitwiseOR(F.lit(0x80))), 2, "0"), F.lit("01")))
-    )
-    return F.concat(low, F.unhex(high))
-
-
 def frame_header(schema_id: int | Column) -> Column:
     """The 5-byte header: magic byte then the schema id as 4 big-endian bytes."""
     sid = F.lit(schema_id) if isinstance(schema_id, int) else schema_id
     return F.unhex(F.concat(F.lit("%02X" % MAGIC_BYTE), F.lpad(F.hex(sid.cast("int")), 8, "0")))
 
 
-def encode_string(s: Column) -> Column:
-    """Avro string: zigzag varint of the UTF-8 byte length, then the bytes."""
-    return F.concat(varint_bytes(zigzag(F.octet_length(s).cast("long")), max_bytes=5), F.encode(s, "UTF-8"))
-
-
-def encode_instant(ts: Column) -> Column:
-    """Avro timestamp-millis: zigzag varint of epoch milliseconds, floored."""
-    return varint_bytes(zigzag(F.unix_millis(ts)), max_bytes=8)
+@functools.lru_cache(maxsize=None)
+def _encode_udf():
+    return F.arrow_udf(avro_frames.encode, T.BinaryType())
 
 
 def encode_value(schema_id: int | Column, fields: dict[str, Column] | None = None) -> Column:
@@ -99,10 +54,9 @@ def encode_value(schema_id: int | Column, fields: dict[str, Column] | None = Non
     schema has no NULLs.
     """
     fields = fields or {}
-    pieces = [frame_header(schema_id)]
-    pieces += [encode_string(_col(fields.get(name, name))) for name in STRING_FIELDS]
-    pieces += [encode_instant(_col(fields.get(name, name))) for name in TIMESTAMP_FIELDS]
-    return F.concat(*pieces)
+    strings = [_col(fields.get(name, name)) for name in STRING_FIELDS]
+    instants = [F.unix_millis(_col(fields.get(name, name))) for name in TIMESTAMP_FIELDS]
+    return _encode_udf()(frame_header(schema_id), *strings, *instants)
 
 
 def encode_key(id_col: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Vectorised decoding of framed binary Avro user records, one Arrow batch at a time.
+"""Vectorised encoding and decoding of framed binary Avro user records, one Arrow batch at a time.
 
 The record is flat: ten strings, then two longs. A string is a zigzag varint byte
 length followed by that many bytes; a long is a zigzag varint. A value starts
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 HEADER_BYTES = 5
 STRING_COUNT = 10
@@ -39,6 +40,33 @@ MAX_MILLIS = (2**63 - 1) // 1000
 MIN_MILLIS = -MAX_MILLIS
 
 
+def zigzag_varints(values: np.ndarray) -> pa.BinaryArray:
+    """The zigzag varint of every 64-bit integer, 1 to 10 bytes each."""
+    values = values.astype(np.int64)
+    rest = (values << np.int64(1) ^ values >> np.int64(63)).view(np.uint64)
+    groups = rest[:, None] >> np.arange(0, 7 * MAX_VARINT_BYTES, 7, dtype=np.uint64)
+    used = groups > 0
+    used[:, 0] = True
+    more = np.zeros(used.shape, np.uint64)
+    more[:, :-1] = used[:, 1:]
+    data = (groups & np.uint64(0x7F) | more << np.uint64(7)).astype(np.uint8)[used]
+    offsets = np.concatenate([[0], np.cumsum(used.sum(axis=1))]).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(values), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def encode(header: pa.Array, *fields: pa.Array) -> pa.Array:
+    """Framed values from their headers, the strings and the epoch milliseconds; NULL where any of them is."""
+    pieces = [header.cast(pa.binary())]
+    for text in fields[:STRING_COUNT]:
+        text = text.cast(pa.binary())
+        lengths = pc.fill_null(pc.binary_length(text), 0)
+        pieces += [zigzag_varints(lengths.to_numpy(zero_copy_only=False)), text]
+    for millis in fields[STRING_COUNT:]:
+        varints = zigzag_varints(pc.fill_null(millis, 0).to_numpy(zero_copy_only=False))
+        pieces.append(pc.if_else(millis.is_valid(), varints, pa.scalar(None, pa.binary())))
+    return pc.binary_join_element_wise(*pieces, b"")
+
+
 def _read_varints(data, pos, end, ok):
     """Read one zigzag varint at ``pos`` for every row where ``ok``.
 

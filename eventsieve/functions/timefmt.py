@@ -92,16 +92,26 @@ def millis_between(later: Column, earlier: Column) -> Column:
     return F.unix_millis(later) - F.unix_millis(earlier)
 
 
+def _wall_time(micros: Column) -> tuple[Column, Column]:
+    """The UTC date and time of day as text, to the second, and the six digits of the fraction."""
+    seconds = (micros.cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    # Counted from the epoch without a time zone, so no clock change of the session's zone comes in.
+    wall = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    fraction = F.lpad(F.pmod(micros, F.lit(1_000_000)).cast("string"), 6, "0")
+    return F.substring_index(wall.cast("string"), ".", 1), fraction
+
+
+def utc_text(ts: Column) -> Column:
+    """An instant in UTC as ``yyyy-MM-dd HH:mm:ss.SSSSSS``. NULL stays NULL."""
+    whole, fraction = _wall_time(F.unix_micros(ts))
+    return F.concat(whole, F.lit("."), fraction)
+
+
 def python_text(ts: Column) -> Column:
     """An instant as Python's ``str(datetime)`` prints it in UTC.
 
     ``yyyy-MM-dd HH:mm:ss.SSSSSS``, with the fraction left out when it is zero.
     NULL stays NULL.
     """
-    micros = F.unix_micros(ts)
-    seconds = (micros.cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
-    # Counted from the epoch without a time zone, so no clock change of the session's zone comes in.
-    wall = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
-    whole = F.substring_index(wall.cast("string"), ".", 1)
-    fraction = F.pmod(micros, F.lit(1_000_000))
-    return F.when(fraction == 0, whole).otherwise(F.concat(whole, F.lit("."), F.lpad(fraction.cast("string"), 6, "0")))
+    whole, fraction = _wall_time(F.unix_micros(ts))
+    return F.when(fraction == "000000", whole).otherwise(F.concat(whole, F.lit("."), fraction))

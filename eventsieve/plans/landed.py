@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventsieve.functions.timefmt import utc_instant
-from eventsieve.operators import audit, metrics
+from eventsieve.operators import audit, metrics, profile
 from eventsieve.sources import tables
 
 DEFAULT_AS_OF = "2026-09-28 12:00:00"
@@ -151,3 +151,8 @@ GROUP BY 1
 
 def approx_distinct_users_by_day(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     return metrics.approx_distinct_ids_by_day(tables.read_landed(spark, tables_dir), rsd)
+
+
+def profile_landed_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile all columns of the landed table, to find defects that need new quality rules."""
+    return profile.profile_columns(tables.read_landed(spark, tables_dir))

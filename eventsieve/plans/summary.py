@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventsieve.functions.timefmt import MICROS_PER_DAY, as_date, day_bounds, utc_date
-from eventsieve.operators import audit, metrics, wire
+from eventsieve.operators import audit, metrics, profile, wire
 from eventsieve.plans import consumer
 from eventsieve.session import fresh_dir
 from eventsieve.sources import sinks, tables
@@ -136,6 +136,25 @@ def ingest_and_summarize(spark: SparkSession, tables_dir: str, as_of: str = cons
     return sinks.read_summary_table(spark, root)
 
 
+def unite_countries(spark: SparkSession, landed: DataFrame, corrected_dir: str, summary_root: str) -> list[dt.date]:
+    """Give every country one spelling in the landed table, and recount the days that this changes; returns those days.
+
+    The corrected table goes to ``corrected_dir``, a new tables folder, with the list of replaced spellings beside it. The
+    old table stays as it is, so a run that was cut off is simply started again. Only the spellings to replace are
+    joined; Spark broadcasts them if their stored size allows it.
+    """
+    replaced = f"{corrected_dir}/replaced_spellings"
+    profile.replaced_spellings(landed).write.mode("overwrite").parquet(replaced)
+    spellings = spark.read.parquet(replaced).select("country", "replacement")
+    wrong = landed.select("country", "created_at").filter(F.col("created_at").isNotNull()).join(spellings, "country", "left_semi")
+    days = sorted(r[0] for r in wrong.select(utc_date("created_at")).distinct().collect())
+    right = landed.join(spellings, "country", "left").withColumn("country", F.coalesce("replacement", "country"))
+    path = tables.table_path(corrected_dir, tables.LANDED)
+    right.select(*landed.columns).write.mode("overwrite").parquet(path)
+    recount(spark, spark.read.schema(landed.schema).parquet(path), summary_root, days)
+    return days
+
+
 def _seeded_summary(spark: SparkSession, tables_dir: str) -> str:
     root = fresh_dir(spark, "summary")
     sinks.write_summary(tables.read_summary(spark, tables_dir), root)
@@ -147,6 +166,13 @@ def _seeded_summary(spark: SparkSession, tables_dir: str) -> str:
 # ---------------------------------------------------------------------------
 
 
+def repair_country_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary table after every country got one spelling in the landed table."""
+    root = _seeded_summary(spark, tables_dir)
+    unite_countries(spark, tables.read_landed(spark, tables_dir), fresh_dir(spark, "corrected"), root)
+    return sinks.read_summary_table(spark, root)
+
+
 def countries_in_day(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     return metrics.countries_in_day(tables.read_summary(spark, tables_dir), run_date)
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -136,16 +137,18 @@ def test_arbitrary_bytes_never_fail_and_match_plain_decoder(spark, blobs):
     assert decode_all(spark, values) == [plain_avro.decode(v) for v in values]
 
 
-def test_varint_edges_match_plain_encoder(spark):
-    longs = [0, 1, -1, 63, 64, -65, 127, 128, 8191, 8192, 2**20, 2**27, 2**34, 2**41, 2**48 - 1, -(2**48),
+def test_varint_edges_match_plain_encoder():
+    longs = [0, 1, -1, 63, 64, -65, 127, 128, 8191, 8192, 2**20, 2**27, 2**31 - 1, 2**34, 2**41, 2**48 - 1, -(2**48),
              2**55, -(2**55), 2**62, -(2**62), 2**63 - 1, -(2**63), -62_135_596_800_000, 253_402_300_799_999, 9_223_372_036_854_775]
-    instants = [v for v in longs if abs(v) <= 9_223_372_036_854_775]
-    lengths = [0, 1, 63, 64, 8191, 8192, 2**20, 2**27, 2**31 - 1]
-    cases = [(longs, 10), (instants, 8), (lengths, 5)]
-    for values, cap in cases:
-        df = spark.createDataFrame([(v,) for v in values], "n long")
-        got = df.select("n", avro.varint_bytes(avro.zigzag(F.col("n")), max_bytes=cap).alias("b")).collect()
-        assert {r["n"]: bytes(r["b"]) for r in got} == {v: plain_avro._zigzag_varint(v) for v in values}
+    got = avro_frames.zigzag_varints(np.array(longs, np.int64)).to_pylist()
+    assert got == [plain_avro._zigzag_varint(v) for v in longs]
+    assert len(avro_frames.zigzag_varints(np.array([], np.int64))) == 0
+
+
+def test_a_null_in_any_field_gives_a_null_value(spark):
+    records = [tuple(None if i == missing else v for i, v in enumerate(GOLDEN)) for missing in range(13)]
+    values = events_df(spark, records).select(avro.encode_value(1)).collect()
+    assert [r[0] is None for r in values] == [True] * 12 + [False]
 
 
 _TEXT = st.text(st.characters(exclude_categories=("Cs",)), max_size=40)
