@@ -52,8 +52,9 @@ def _kind_counts(text: Column) -> Column:
 def count_words(docs: DataFrame) -> DataFrame:
     """Adds `words` (an array) and the counts `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` and `n_repeat_words`.
 
-    Repeated words lie in a run of eight words that the text holds twice or more. Runs are sorted by their hash, so equal
-    ones are neighbours; their places, sorted again, tell how many words they cover.
+    Repeated words lie in a run of eight words that the text holds twice or more. A run's hash is joined from those of its
+    halves. Runs are sorted by their hash, so equal ones are neighbours; their places, sorted again, tell how many words
+    they cover.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -66,8 +67,11 @@ def count_words(docs: DataFrame) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
     )
     known = counted.columns
-    starts = F.when(F.size("words") > RUN, F.sequence(F.lit(1), F.size("words") - RUN + 1))
-    runs = counted.select("*", F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, RUN))).alias("runs"))
+    runs = counted.select("*", F.when(F.size("words") > RUN, F.transform("words", lambda word: F.xxhash64(word))).alias("runs"))
+    for half in (1, 2, 4):
+        joined = F.transform("runs", lambda run, i: F.xxhash64(run, F.get("runs", i + half)))
+        runs = runs.select(*known, joined.alias("runs"))
+    runs = runs.select(*known, F.slice("runs", 1, F.size("runs") - RUN + 1).alias("runs"))
     placed = F.array_sort(F.transform("runs", lambda run, i: F.struct(run.alias("run"), i.alias("at"))))
     ordered = runs.select(*known, F.when(F.size("runs") > F.size(F.array_distinct("runs")), placed).alias("placed"))
 
