@@ -1,16 +1,30 @@
 """Near duplicates among pages of one template, and leaks between unusual blanks, on invented texts."""
 
 import random
+import tracemalloc
 
 import pytest
 
 from eventsieve.llm import chosen_path, latent_leaks
+from eventsieve.llm.words import WordHasher, batches_by_size
 
 
 def words(rng, n):
     return " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n))
 
 
+def test_many_texts_are_hashed_in_little_memory():
+    texts = [words(random.Random(i), 700) for i in range(800)]
+    tracemalloc.start()
+    try:
+        hasher = WordHasher()
+        assert sum(len(hasher(texts[part])[0]) for part in batches_by_size(texts)) == 800 * 700
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 30_000_000
+
+
 @pytest.mark.parametrize("limits", [{}, {"node_rows": 100, "leaf_rows": 40}])
 def test_pairs_within_one_template_are_all_found(spark, limits):
     """All pages share about 80% of their shingles with each other, which is too little, and 86% with one partner."""
