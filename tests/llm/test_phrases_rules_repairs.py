@@ -4,7 +4,9 @@ import collections
 import hashlib
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +30,19 @@ def made_up_texts():
     ]
 
 
+def test_counting_takes_little_memory():
+    rng = random.Random(1)
+    text = " ".join(f"word{rng.randrange(900)}" for _ in range(600_000))
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"]), pa.array([text])], ["lang", "text"])
+    tracemalloc.start()
+    try:
+        stripes = list(phrase_stripes._stripe_counter([0], 0, None, {})(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert stripes[0].num_rows > 1 and peak < 33 * len(text)
+
+
 def plain_collocations(rows, least, top):
     counts = collections.defaultdict(collections.Counter)
     for text, lang in rows:
