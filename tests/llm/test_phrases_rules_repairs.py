@@ -43,6 +43,12 @@ def test_counting_takes_little_memory():
     assert stripes[0].num_rows > 1 and peak < 33 * len(text)
 
 
+def test_counts_take_little_more_room_than_their_words():
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"]), pa.array([" ".join(f"w{i:05}" for i in range(5000))])], ["lang", "text"])
+    stripes = list(phrase_stripes._stripe_counter([0], 0, None, {})(iter([batch])))
+    assert sum(s["next"].nbytes + s["n"].nbytes for s in stripes) < 5000 * (len("w00000") + 8)
+
+
 def plain_collocations(rows, least, top):
     counts = collections.defaultdict(collections.Counter)
     for text, lang in rows:
